@@ -205,6 +205,14 @@ class CellStore:
         delta = newest_cells(judged.where(F.col("reason").isNull() & F.col("value").isNotNull()))
         delta = delta.withColumn("bucket", self.bucket_of(F.col("row_key")))
         parts = ["table_name", "family", "bucket"]
+        columns = [f.name for f in STORED_SCHEMA.fields]
+        if not self._exists(self.cells_path):
+            # An empty store: the batch's winners are the store.
+            (delta.repartition(*parts).select(*columns).write.mode("errorifexists")
+             .partitionBy(*parts).parquet(self.cells_path))
+            return
+        # The batch's winners are computed once and reused below.
+        delta = delta.checkpoint(eager=True)
         touched = delta.select(*parts).distinct()
         stored = self._read(self.cells_path, STORED_SCHEMA)
         # Partition values of the batch: at most tables x families x buckets rows.
@@ -213,7 +221,7 @@ class CellStore:
         merged = merged.withColumn("bucket", self.bucket_of(F.col("row_key")))
         # Materialise before overwriting the partitions the merge reads from.
         staged = merged.repartition(*parts).checkpoint(eager=True)
-        (staged.select(*[f.name for f in STORED_SCHEMA.fields])
+        (staged.select(*columns)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts).parquet(self.cells_path))
 

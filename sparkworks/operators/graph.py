@@ -31,14 +31,15 @@ def _is_star_forest(pairs: DataFrame) -> bool:
     """True when every (a, b), a > b, is a leaf-to-centre edge of a star.
 
     That holds when each ``a`` has one row and no ``b`` is itself an ``a``;
-    such a set is a fixed point of both star operations.
+    such a set is a fixed point of both star operations.  Both conditions are
+    checked in one aggregation over the vertices.
     """
-    repeated = pairs.groupBy("a").count().where(F.col("count") > 1).limit(1).count()
-    if repeated:
-        return False
-    centres = pairs.select(F.col("b").alias("id")).distinct()
-    leaves = pairs.select(F.col("a").alias("id"))
-    return centres.join(leaves, "id", "left_semi").limit(1).count() == 0
+    leaves = pairs.select(F.col("a").alias("id"), F.lit(1).alias("_leaf"), F.lit(0).alias("_centre"))
+    centres = pairs.select(F.col("b").alias("id"), F.lit(0).alias("_leaf"), F.lit(1).alias("_centre"))
+    per_vertex = leaves.unionByName(centres).groupBy("id").agg(
+        F.sum("_leaf").alias("_l"), F.max("_centre").alias("_c"))
+    broken = per_vertex.where((F.col("_l") > 1) | ((F.col("_l") > 0) & (F.col("_c") > 0)))
+    return broken.limit(1).count() == 0
 
 
 def _large_star(pairs: DataFrame) -> DataFrame:
@@ -98,7 +99,6 @@ def shortest_paths(vertices: DataFrame, edges: DataFrame, source: int,
     adjacency = (edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
                  .repartition(n_parts, "src").checkpoint(eager=True))
     known = vertices.where(F.col("id") == F.lit(source)).limit(1).count() > 0
-    reached_parts: list[DataFrame] = []
     if known:
         frontier = spark.createDataFrame([(int(source), 0)], "id bigint, distance bigint")
         reached = frontier
@@ -111,12 +111,12 @@ def shortest_paths(vertices: DataFrame, edges: DataFrame, source: int,
                     .select(F.col("dst").alias("id")).distinct()
                     .join(reached.select("id"), "id", "left_anti"))
             distance += 1
+            # Each frontier is written once, so the next round's plan starts from it.
             frontier = step.select("id", F.lit(distance).cast("bigint").alias("distance")) \
                 .checkpoint(eager=True)
             size = frontier.count()
-            reached_parts.append(frontier)
             reached = reached.unionByName(frontier)
-            if len(reached_parts) % collapse_every == 0:
+            if distance % collapse_every == 0:
                 reached = reached.checkpoint(eager=True)
         result = reached
     else:

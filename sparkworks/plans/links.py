@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sparkworks.operators import graph, links
 from sparkworks.session import scratch_path
 from sparkworks.sources import links as parse
-from sparkworks.sources.tables import read_table
+from sparkworks.sources.tables import read_table, read_text_table
 from sparkworks.sources.text_files import read_key_values, write_key_values
 
 
@@ -29,7 +29,8 @@ class LinkGraph:
 
 
 def link_graph(spark: SparkSession, data_dir: str) -> LinkGraph:
-    classified = parse.classify_lines(read_table(spark, data_dir, "link_lines", "line_no", "text"))
+    classified = parse.classify_lines(
+        read_text_table(spark, data_dir, "link_lines", "line_no", "text"))
     valid = parse.valid_lines(classified)
     return LinkGraph(classified, valid, parse.edges_of(valid),
                      links.distinct_sources(valid), parse.vertices_of(valid))

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from sparkworks.operators import ml
 from sparkworks.session import scratch_path
 from sparkworks.sources import vectors
-from sparkworks.sources.tables import read_table
+from sparkworks.sources.tables import read_text_table
 
 POINT_WIDTH = 6
 FOREST_WIDTH = 8
 
 
 def _lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_table(spark, data_dir, name, "line_no", "text")
+    return read_text_table(spark, data_dir, name, "line_no", "text")
 
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from sparkworks.functions.text import SENTENCE_SPLIT_PATTERN, STREAM_STOP_WORDS
 from sparkworks.session import scratch_path
-from sparkworks.sources.tables import read_table
+from sparkworks.sources.tables import read_text_table
 from sparkworks.streaming import words as sw
 
 # Files per micro-batch when a job is not told otherwise.
-DEFAULT_FILES_PER_TRIGGER = 50
+DEFAULT_FILES_PER_TRIGGER = 100
 
 
 @dataclass
@@ -121,7 +121,7 @@ def stream_approx_top_words(spark: SparkSession, folder: str, n: int = 10,
 
 def sentence_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch word count of stream_lines: word, count, files (distinct file names)."""
-    lines = read_table(spark, data_dir, "stream_lines", "file_name", "text")
+    lines = read_text_table(spark, data_dir, "stream_lines", "file_name", "text")
     words = sw.sentence_words(lines, keep=("file_name",))
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"),
                                      F.countDistinct("file_name").alias("files"))

@@ -19,7 +19,7 @@ from sparkworks.functions.text import (
 )
 from sparkworks.operators import sampling, sketches, words
 from sparkworks.session import scratch_path
-from sparkworks.sources.tables import read_table
+from sparkworks.sources.tables import read_table, read_text_table
 from sparkworks.sources.text_files import read_key_values, write_key_values
 
 # Positions fetched by take_title_lines when none are given: repeats, an
@@ -28,7 +28,7 @@ DEFAULT_POSITIONS = (0, 0, 0, 2, 1, 10, 100, 99, 1000, 10_000, 100_000, 1_000_00
 
 
 def _titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "title_lines", "line_no", "text")
+    return read_text_table(spark, data_dir, "title_lines", "line_no", "text")
 
 
 def _pattern(delimiters: str | None) -> str:

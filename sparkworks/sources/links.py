@@ -39,8 +39,10 @@ def classify_lines(lines: DataFrame, text_col: str = "text",
     Columns: ``keep``, text, kind, src (bigint or NULL), targets (array of the
     pieces after the first).
     """
+    # The pieces come out of a generator, so the optimizer cannot push the
+    # validity filters below it and re-split the line for every condition.
     parsed = lines.select(*keep, F.col(text_col).alias("text"),
-                          _pieces(F.col(text_col)).alias("_p"))
+                          F.explode(F.array(_pieces(F.col(text_col)))).alias("_p"))
     first = F.get(F.col("_p"), 0)
     rest = F.slice(F.col("_p"), 2, F.greatest(F.size("_p") - 1, F.lit(0)))
     head = F.regexp_replace(first, ":$", "")

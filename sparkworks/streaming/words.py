@@ -100,7 +100,14 @@ def _read_batches(spark: SparkSession, out: str, schema: str) -> DataFrame:
 
 
 def _previous(spark: SparkSession, out: str, schema: str, batch_id: int) -> DataFrame:
-    """Rows of the latest stored batch before ``batch_id`` (empty if none)."""
+    """Rows of the latest stored batch before ``batch_id`` (empty if none).
+
+    Batches are numbered consecutively, so the folder of ``batch_id - 1`` is
+    read directly; the full listing is only a fallback.
+    """
+    direct = _batch_dir(out, batch_id - 1)
+    if batch_id > 0 and _exists(spark, direct):
+        return spark.read.schema(schema).parquet(direct)
     stored = _read_batches(spark, out, schema).where(F.col("batch_id") < F.lit(batch_id))
     last = stored.agg(F.max("batch_id")).first()[0]
     if last is None:
