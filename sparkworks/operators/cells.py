@@ -175,18 +175,18 @@ class CellStore:
          .write.mode("append").parquet(self.catalog_path))
 
     # -- writes ---------------------------------------------------------------
-    def _judge(self, puts: DataFrame) -> DataFrame:
+    def _validate(self, puts: DataFrame) -> DataFrame:
         """Puts (copies removed) with a reason: NULL when valid."""
         declared = self.tables().select(
             "table_name", F.explode("families").alias("family"), F.lit(True).alias("_fam"))
         names = self.tables().select("table_name", F.lit(True).alias("_tab"))
         distinct_puts = puts.select(*CELL_COLUMNS).distinct()
-        judged = (distinct_puts.join(bounded_broadcast(declared), ["table_name", "family"], "left")
+        checked = (distinct_puts.join(bounded_broadcast(declared), ["table_name", "family"], "left")
                   .join(bounded_broadcast(names), "table_name", "left"))
         reason = (F.when(F.col("_fam"), F.lit(None).cast("string"))
                   .when(F.col("_tab"), F.lit(UNKNOWN_FAMILY))
                   .otherwise(F.lit(UNKNOWN_TABLE)))
-        return judged.select(*CELL_COLUMNS, reason.alias("reason"))
+        return checked.select(*CELL_COLUMNS, reason.alias("reason"))
 
     def quarantine(self) -> DataFrame:
         """Rejected puts, once per put_id: put_id, table_name, family, reason."""
@@ -198,11 +198,11 @@ class CellStore:
         Invalid puts go to quarantine; NULL values write nothing.  Only the
         partitions the batch touches are rewritten.
         """
-        judged = self._judge(puts)
-        (judged.where(F.col("reason").isNotNull())
+        checked = self._validate(puts)
+        (checked.where(F.col("reason").isNotNull())
          .select("put_id", "table_name", "family", "reason")
          .write.mode("append").parquet(self.quarantine_path))
-        delta = newest_cells(judged.where(F.col("reason").isNull() & F.col("value").isNotNull()))
+        delta = newest_cells(checked.where(F.col("reason").isNull() & F.col("value").isNotNull()))
         delta = delta.withColumn("bucket", self.bucket_of(F.col("row_key")))
         parts = ["table_name", "family", "bucket"]
         columns = [f.name for f in STORED_SCHEMA.fields]
@@ -293,7 +293,7 @@ class CellStore:
         """
         declared = self.tables().select("table_name", F.explode("families").alias("family"))
         zero = F.lit(0).cast("bigint")
-        applied = (self._judge(puts).where(F.col("reason").isNull() & F.col("value").isNotNull())
+        applied = (self._validate(puts).where(F.col("reason").isNull() & F.col("value").isNotNull())
                    .groupBy("table_name", "family")
                    .agg(F.countDistinct("put_id").alias("puts"))
                    .select("table_name", "family", "puts", zero.alias("rows"),

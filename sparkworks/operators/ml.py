@@ -9,7 +9,7 @@ expressions built from the fitted model, so it is exact and reproducible:
 * a forest's prediction is a hard majority vote: each tree scores the rows
   with its own ``transform`` and the votes are summed (a tie goes to 0).
 
-Only the model (k centres, or three trees) reaches the driver.
+Only the model (k centres, or three trees) reaches Spark's driver.
 """
 
 from __future__ import annotations

@@ -20,7 +20,7 @@ def read_delimiters(spark: SparkSession, path: str) -> str:
     """Every character of a delimiter file, plus newline, as one string.
 
     The file is read whole (``wholetext``); a delimiter file is a handful of
-    characters, so the driver may hold it.
+    characters, so Spark's driver may hold it.
     """
     rows = spark.read.text(path, wholetext=True).limit(1000).collect()
     return "".join(r.value for r in rows) + "\n"

@@ -11,7 +11,8 @@ from sparkworks.operators.cells import CellStore, TableExistsError, newest_cells
 PUT_SCHEMA = ("put_id long, table_name string, row_key string, family string, qualifier string, "
               "value string, ts long")
 
-# Two small tables: one employee row, and three rows of a second table.
+# Two small tables made up for the test: one employee row, and three rows of a
+# second table.
 EMP = [("row1", "personal", "name", "raju"), ("row1", "personal", "city", "hyderabad"),
        ("row1", "professional", "designation", "manager"),
        ("row1", "professional", "salary", "50000")]

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from sparkworks.operators import graph, links
 from sparkworks.sources import links as parse
 
+# Made-up adjacency lines for the test; DIRTY holds deliberately malformed ones.
 ADJACENCY = ["1: 2 3", "2: 3 10", "3: 3 9", "4: 2 3", "5:", "6: 7 7", "8: 8"]
 DIRTY = ["", "   \t ", "12 3", "1: x", "7: 12a", "9: 3.5", "x: 1", "1::", "99999999999999999999: 1",
          "11: -"]

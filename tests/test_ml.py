@@ -15,6 +15,7 @@ def lines_df(spark, rows):
 
 
 def test_parse_named_points(spark):
+    # Made-up feature lines for the test, several deliberately malformed.
     rows = ["alpha one,21.0,6,160", "trailing,1,2,", "bad,NA,2", "onlyname", "   ", "pad, 12 ,3",
             "inf,1e400,1", "nan,nan,1", ",,,"]
     got = {r.name: (list(r.features), r.width) for r in

@@ -51,7 +51,8 @@ def test_take_positions_then_count(spark):
 
 
 def test_dirty_titles(spark):
-    # NULL text, only stop words, CRLF inside a row, blank and delimiter-only rows.
+    # Made-up titles for the test: NULL text, only stop words, CRLF inside a row,
+    # blank and delimiter-only rows, control characters and non-ASCII letters.
     rows = [None, "the_of_and", "Alpha\r\nBeta", "  ", "___", "\x0bgamma\x0c", "Ünïcode_ÜNÏCODE",
             "a|b_x&y_o'neil's", "İstanbul"]
     got = counts_of(spark, rows)
