@@ -1,8 +1,9 @@
 """Approximate counting with mergeable sketches built into Spark.
 
-* Distinct counts use HyperLogLog++ (``approx_count_distinct``), whose
-  relative standard error is chosen by ``rsd``; a partition keeps one small
-  register array, and partial sketches merge in the final aggregate.
+* Distinct counts use the HyperLogLog sketch behind ``hll_sketch_agg`` with
+  2^lg_k registers (relative standard error about 1.04 / sqrt(2^lg_k), 0.2 %
+  at the default lg_k = 18); a partition keeps one sketch of at most
+  2^lg_k bytes, and partial sketches merge in the final aggregate.
 * Heavy hitters use the frequent-items sketch behind ``approx_top_k``.  One
   pass builds a sketch of bounded size per partition and merges them; a
   second pass counts only the surviving candidates exactly, against a
@@ -23,10 +24,11 @@ DEFAULT_SKETCH_ITEMS = 100_000
 _MAX_SKETCH_ITEMS = 1_000_000
 
 
-def approx_distinct(tokens: DataFrame, col: str = "word", rsd: float = 0.005) -> DataFrame:
-    """One row: tokens (exact) and distinct_words (HyperLogLog++ estimate)."""
+def approx_distinct(tokens: DataFrame, col: str = "word", lg_k: int = 18) -> DataFrame:
+    """One row: tokens (exact) and distinct_words (HyperLogLog estimate)."""
     return tokens.agg(F.count(F.col(col)).alias("tokens"),
-                      F.approx_count_distinct(col, rsd).cast("double").alias("distinct_words"))
+                      F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+                      .alias("distinct_words"))
 
 
 def heavy_hitters(tokens: DataFrame, phi: float = 0.001, col: str = "word",

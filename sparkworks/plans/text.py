@@ -129,9 +129,9 @@ def take_title_lines(spark: SparkSession, data_dir: str,
 
 
 def approx_distinct_title_words(spark: SparkSession, data_dir: str,
-                                rsd: float = 0.005) -> DataFrame:
-    """Exact token count and a HyperLogLog++ estimate of the distinct words."""
-    return sketches.approx_distinct(words.tokenize(_titles(spark, data_dir)), rsd=rsd)
+                                lg_k: int = 18) -> DataFrame:
+    """Exact token count and a HyperLogLog estimate of the distinct words."""
+    return sketches.approx_distinct(words.tokenize(_titles(spark, data_dir)), lg_k=lg_k)
 
 
 def approx_top_title_words(spark: SparkSession, data_dir: str, phi: float = 0.001) -> DataFrame:

@@ -139,3 +139,12 @@ def test_reload_matches_counts(spark, small_dir):
     counts = {tuple(r) for r in text.title_word_counts(spark, small_dir).collect()}
     reloaded = {tuple(r) for r in text.reload_word_counts(spark, small_dir).collect()}
     assert counts == reloaded
+
+
+def test_distinct_estimate_within_two_percent(spark, small_dir):
+    from sparkworks.operators import sketches
+    tokens = words.tokenize(text._titles(spark, small_dir))
+    exact = tokens.select("word").distinct().count()
+    row = sketches.approx_distinct(tokens).first()
+    assert row.tokens == tokens.count()
+    assert abs(row.distinct_words - exact) <= 0.02 * exact
