@@ -24,10 +24,10 @@ def _lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Fit input ordered by line_no, so a fixed seed gives a fixed model for a
-    # given partition count.
+    # Rows sorted by line_no within each partition, so a fixed seed gives a
+    # fixed model for a given input; no global sort is needed for that.
     return vectors.named_points(_lines(spark, data_dir, "point_lines"), POINT_WIDTH) \
-        .orderBy("line_no")
+        .sortWithinPartitions("line_no")
 
 
 def parse_named_points(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -102,7 +102,7 @@ def parse_labeled_rows(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def _train(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.labeled_rows(_lines(spark, data_dir, "train_lines"), FOREST_WIDTH) \
-        .orderBy("line_no")
+        .sortWithinPartitions("line_no")
 
 
 def _forest(spark: SparkSession, data_dir: str):

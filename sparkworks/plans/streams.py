@@ -19,7 +19,7 @@ from sparkworks.sources.tables import read_text_table
 from sparkworks.streaming import words as sw
 
 # Files per micro-batch when a job is not told otherwise.
-DEFAULT_FILES_PER_TRIGGER = 100
+DEFAULT_FILES_PER_TRIGGER = 250
 
 
 @dataclass
