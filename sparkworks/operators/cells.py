@@ -33,6 +33,7 @@ from sparkworks.operators.joins import bounded_broadcast
 CREATED, EXISTS, INVALID = "created", "exists", "invalid"
 UNKNOWN_TABLE, UNKNOWN_FAMILY = "unknown_table", "unknown_family"
 DEFAULT_BUCKETS = 16
+MAX_TABLES = 100_000
 
 CELL_KEY = ("table_name", "row_key", "family", "qualifier")
 CELL_COLUMNS = (*CELL_KEY, "value", "ts", "put_id")
@@ -175,14 +176,30 @@ class CellStore:
          .write.mode("append").parquet(self.catalog_path))
 
     # -- writes ---------------------------------------------------------------
+    def _declared(self) -> tuple[DataFrame, DataFrame]:
+        """Declared (table_name, family) pairs and table names, as broadcast sides.
+
+        The catalog is read once; it is metadata with at most
+        ``MAX_TABLES`` entries, so its size bound is checked, not assumed.
+        """
+        rows = self.tables().select("table_name", "families").limit(MAX_TABLES + 1).collect()
+        if len(rows) > MAX_TABLES:
+            raise ValueError(f"a store holds at most {MAX_TABLES} tables")
+        pairs = [(r.table_name, f, True) for r in rows for f in dict.fromkeys(r.families)]
+        names = [(r.table_name, True) for r in rows]
+        declared = self.spark.createDataFrame(pairs, "table_name string, family string, _fam boolean")
+        tables = self.spark.createDataFrame(names, "table_name string, _tab boolean")
+        return F.broadcast(declared), F.broadcast(tables)
+
     def _validate(self, puts: DataFrame) -> DataFrame:
-        """Puts (copies removed) with a reason: NULL when valid."""
-        declared = self.tables().select(
-            "table_name", F.explode("families").alias("family"), F.lit(True).alias("_fam"))
-        names = self.tables().select("table_name", F.lit(True).alias("_tab"))
-        distinct_puts = puts.select(*CELL_COLUMNS).distinct()
-        checked = (distinct_puts.join(bounded_broadcast(declared), ["table_name", "family"], "left")
-                  .join(bounded_broadcast(names), "table_name", "left"))
+        """Puts with a reason: NULL when valid.
+
+        Copies of a put are identical rows; they are not removed here, since
+        taking the newest version is unaffected by them.
+        """
+        declared, tables = self._declared()
+        checked = (puts.select(*CELL_COLUMNS).join(declared, ["table_name", "family"], "left")
+                   .join(tables, "table_name", "left"))
         reason = (F.when(F.col("_fam"), F.lit(None).cast("string"))
                   .when(F.col("_tab"), F.lit(UNKNOWN_FAMILY))
                   .otherwise(F.lit(UNKNOWN_TABLE)))
@@ -200,7 +217,7 @@ class CellStore:
         """
         checked = self._validate(puts)
         (checked.where(F.col("reason").isNotNull())
-         .select("put_id", "table_name", "family", "reason")
+         .select("put_id", "table_name", "family", "reason").distinct()
          .write.mode("append").parquet(self.quarantine_path))
         delta = newest_cells(checked.where(F.col("reason").isNull() & F.col("value").isNotNull()))
         delta = delta.withColumn("bucket", self.bucket_of(F.col("row_key")))
