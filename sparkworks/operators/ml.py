@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,11 +92,19 @@ def kmeans_cost(assigned: DataFrame) -> DataFrame:
 def fit_forest(train: DataFrame, num_trees: int = 3, max_depth: int = 5, max_bins: int = 32,
                impurity: str = "gini", subset: str = "auto",
                seed: int = 12345) -> RandomForestClassificationModel:
-    """Two-class random forest on continuous features, bootstrapped."""
+    """Two-class random forest on continuous features, bootstrapped.
+
+    Training reads its input once per tree level, so the parsed rows (features
+    and label only) are kept for the length of the fit.
+    """
     rf = RandomForestClassifier(numTrees=num_trees, maxDepth=max_depth, maxBins=max_bins,
                                 impurity=impurity, featureSubsetStrategy=subset, seed=seed,
                                 bootstrap=True, featuresCol="_fv", labelCol="label")
-    return rf.fit(_vectors(train))
+    data = _vectors(train).select("_fv", "label").persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    try:
+        return rf.fit(data)
+    finally:
+        data.unpersist()
 
 
 def tree_votes(model: RandomForestClassificationModel, rows: DataFrame) -> DataFrame:

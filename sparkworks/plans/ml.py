@@ -7,6 +7,7 @@ have width 6; forest rows have width 8.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,7 +43,7 @@ def parse_named_points(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def _fitted_assignment(spark: SparkSession, data_dir: str):
-    points = _points(spark, data_dir).persist()
+    points = _points(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK_DESER)
     model = ml.fit_kmeans(points)
     centres = ml.centres_of(model)
     return points, centres, ml.assign_clusters(points, centres)
