@@ -9,11 +9,12 @@ Everything is one projection over the scan, so parsing streams with the read.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkworks.functions.parsing import ASCII_INTEGER_PATTERN, ascii_bigint
 from sparkworks.functions.text import ASCII_WHITESPACE_PATTERN
+from sparkworks.sources.text_files import read_numbered_lines
 
 BLANK, NO_COLON, BAD_SOURCE, BAD_TARGET, VALID = (
     "blank", "no_colon", "bad_source", "bad_target", "valid")
@@ -93,3 +94,10 @@ def validation_report(classified: DataFrame) -> DataFrame:
                                                  zero.alias("targets")))
     return every_kind.groupBy("kind").agg(F.sum("lines").cast("bigint").alias("lines"),
                                           F.sum("targets").cast("bigint").alias("targets"))
+
+
+def read_adjacency(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Parse an adjacency text file or folder: (vertices(id), edges(src, dst), quarantine)."""
+    classified = classify_lines(read_numbered_lines(spark, path))
+    valid = valid_lines(classified)
+    return vertices_of(valid), edges_of(valid).select("src", "dst"), quarantine_of(classified)

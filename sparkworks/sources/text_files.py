@@ -11,6 +11,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "text")
 
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of a text file or folder as (line_no, text), line_no ascending in file order.
+
+    ``line_no`` is unique and increases along the file (partition by
+    partition) but is not dense; the sampling operators turn it into dense
+    0-based positions.  No shuffle is involved.
+    """
+    return spark.read.text(path).select(F.monotonically_increasing_id().alias("line_no"),
+                                        F.col("value").alias("text"))
+
+
 def read_list(spark: SparkSession, path: str, col: str = "value") -> DataFrame:
     """A side list, one entry per line, neither trimmed nor lower-cased."""
     return spark.read.text(path).withColumnRenamed("value", col)

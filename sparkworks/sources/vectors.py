@@ -13,11 +13,12 @@ is a projection of built-in expressions, so it runs inside the scan's stage.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkworks.functions.parsing import finite_double, split_fields
 from sparkworks.functions.text import has_visible
+from sparkworks.sources.text_files import read_numbered_lines
 
 TOO_FEW_FIELDS, BAD_NUMBER, BAD_LABEL, BAD_WIDTH = (
     "too_few_fields", "bad_number", "bad_label", "bad_width")
@@ -115,3 +116,19 @@ def scoring_rows(lines: DataFrame, width: int) -> DataFrame:
 def scoring_quarantine(lines: DataFrame, width: int) -> DataFrame:
     return (classify_scoring_rows(lines, width).where(F.col("reason").isNotNull())
             .select("line_no", "text", "reason"))
+
+
+def read_named_vectors(spark: SparkSession, path: str, width: int | None = None) -> DataFrame:
+    """Named points of a comma-separated text file: line_no, name, features, width."""
+    return named_points(read_numbered_lines(spark, path), width)
+
+
+def read_labeled_vectors(spark: SparkSession, path: str, with_label: bool = True,
+                         width: int | None = None) -> DataFrame:
+    """Labelled rows (or, without label, scoring rows of ``width``) of a text file."""
+    lines = read_numbered_lines(spark, path)
+    if with_label:
+        return labeled_rows(lines, width)
+    if width is None:
+        raise ValueError("scoring rows need their feature width")
+    return scoring_rows(lines, width)

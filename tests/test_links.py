@@ -162,3 +162,13 @@ def test_graph_algorithms_match_local_search(spark, n, seed):
     uf = _union_find(n, pairs)
     assert comps == uf
     assert as_dict(graph.shortest_paths(vertices, edges, 0)) == _bfs(n, pairs, 0)
+
+
+def test_read_adjacency_from_text_file(spark, tmp_dir):
+    import os
+    path = os.path.join(tmp_dir, "links.txt")
+    with open(path, "w") as f:
+        f.write("\n".join(ADJACENCY + DIRTY) + "\n")
+    vertices, edges, bad = parse.read_adjacency(spark, path)
+    assert vertices.count() == 10 and edges.count() == 11
+    assert bad.count() == 8

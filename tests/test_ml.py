@@ -82,3 +82,17 @@ def test_forest_votes_are_majority_of_trees(spark):
         assert r.prediction == (1.0 if votes * 2 > len(trees) else 0.0)
     accuracy = sum(r.prediction == (r.line_no % 2) for r in scored) / len(scored)
     assert accuracy > 0.95
+
+
+def test_read_vectors_from_text_files(spark, tmp_dir):
+    import os
+    pts = os.path.join(tmp_dir, "points.txt")
+    with open(pts, "w") as f:
+        f.write("alpha one,21.0,6,160\nbeta,1,2\nbad,x,1\n")
+    got = [r.name for r in vectors.read_named_vectors(spark, pts, width=3).collect()]
+    assert got == ["alpha one"]
+    rows = os.path.join(tmp_dir, "rows.txt")
+    with open(rows, "w") as f:
+        f.write("0.5,2.0,1\n0.5,2.0,?\n")
+    assert vectors.read_labeled_vectors(spark, rows).count() == 1
+    assert vectors.read_labeled_vectors(spark, rows, with_label=False, width=2).count() == 2
