@@ -279,8 +279,11 @@ class CellStore:
             keys = self.spark.createDataFrame([(k,) for k in keys], "row_key string")
         wanted = keys.select("row_key").distinct()
         keyed = wanted.withColumn("bucket", self.bucket_of(F.col("row_key")))
-        cells = self._columns_of(table, columns).join(
-            bounded_broadcast(keyed), ["row_key", "bucket"], "left_semi")
+        # The keys' buckets (at most ``self.buckets`` values) become a static
+        # partition filter, so only those folders are listed and read.
+        buckets = [r.bucket for r in keyed.select("bucket").distinct().collect()]
+        cells = (self._columns_of(table, columns).where(F.col("bucket").isin(buckets))
+                 .join(bounded_broadcast(keyed), ["row_key", "bucket"], "left_semi"))
         found = self._pivot(cells, columns)
         return wanted.join(found, "row_key", "left")
 
