@@ -38,7 +38,9 @@ def heavy_hitters(tokens: DataFrame, phi: float = 0.001, col: str = "word",
     The first pass keeps the ``ceil(2 / phi)`` largest sketch estimates as
     candidates; any word at or above the threshold is among them because the
     sketch error is far below ``phi / 4`` of the tokens.  The second pass
-    counts the candidates exactly, so ``est_count`` is the true count.
+    counts the candidates exactly, so ``est_count`` is the true count.  Should
+    the candidate list be full with estimates near the threshold, every word
+    is counted exactly instead, so no heavy word can be missed.
     """
     if not 0 < phi < 1:
         raise ValueError("phi must lie strictly between 0 and 1")
@@ -52,9 +54,15 @@ def heavy_hitters(tokens: DataFrame, phi: float = 0.001, col: str = "word",
     total = row["total"]
     if not total:
         return words.sparkSession.createDataFrame([], "word string, est_count bigint")
+    top = row["top"]
+    threshold = phi * total
+    if len(top) >= candidates_n and min(r["count"] for r in top) >= threshold / 2:
+        # The candidate list may have been cut above the threshold: count
+        # every word exactly instead of trusting the cut.
+        exact = words.groupBy("word").agg(F.count(F.lit(1)).alias("est_count"))
+        return exact.where(F.col("est_count") >= F.lit(threshold))
     # At most ceil(2 / phi) words: a proven bound, so broadcasting is safe.
-    candidates = words.sparkSession.createDataFrame(
-        [(r["item"],) for r in row["top"]], "word string")
+    candidates = words.sparkSession.createDataFrame([(r["item"],) for r in top], "word string")
     exact = (words.join(F.broadcast(candidates), "word", "left_semi")
              .groupBy("word").agg(F.count(F.lit(1)).alias("est_count")))
-    return exact.where(F.col("est_count") >= F.lit(phi * total))
+    return exact.where(F.col("est_count") >= F.lit(threshold))

@@ -148,3 +148,27 @@ def test_distinct_estimate_within_two_percent(spark, small_dir):
     row = sketches.approx_distinct(tokens).first()
     assert row.tokens == tokens.count()
     assert abs(row.distinct_words - exact) <= 0.02 * exact
+
+
+def test_heavy_hitters_exact_including_fallback(spark):
+    from sparkworks.operators import sketches
+    rows = [(i, " ".join(["hot"] * 5 + [f"w{i % 7}", f"u{i}"])) for i in range(300)]
+    df = spark.createDataFrame(rows, "line_no long, text string")
+    tokens = words.tokenize(df)
+    exact = {r.word: r["count"] for r in words.word_count(tokens).collect()}
+    total = sum(exact.values())
+    for phi in (0.01, 0.2):
+        got = {r.word: r.est_count for r in sketches.heavy_hitters(tokens, phi).collect()}
+        assert got == {w: c for w, c in exact.items() if c >= phi * total}
+
+
+def test_heavy_hitters_fall_back_to_exact_counts(spark):
+    from sparkworks.operators import sketches
+    # Ten equally frequent words fill the candidate list at half the threshold.
+    rows = [(i, " ".join(f"k{j}" for j in range(10 + (i == 0)))) for i in range(50)]
+    tokens = words.tokenize(spark.createDataFrame(rows, "line_no long, text string"))
+    exact = {r.word: r["count"] for r in words.word_count(tokens).collect()}
+    total = sum(exact.values())
+    got = {r.word: r.est_count for r in sketches.heavy_hitters(tokens, 0.099).collect()}
+    assert got == {w: c for w, c in exact.items() if c >= 0.099 * total}
+    assert got
