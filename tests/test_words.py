@@ -162,9 +162,9 @@ def test_heavy_hitters_exact_including_fallback(spark):
         assert got == {w: c for w, c in exact.items() if c >= phi * total}
 
 
-def test_heavy_hitters_fall_back_to_exact_counts(spark):
+def test_heavy_hitters_near_the_threshold(spark):
     from sparkworks.operators import sketches
-    # Ten equally frequent words fill the candidate list at half the threshold.
+    # Eleven words of almost equal frequency, all close to the threshold.
     rows = [(i, " ".join(f"k{j}" for j in range(10 + (i == 0)))) for i in range(50)]
     tokens = words.tokenize(spark.createDataFrame(rows, "line_no long, text string"))
     exact = {r.word: r["count"] for r in words.word_count(tokens).collect()}
