@@ -77,12 +77,17 @@ def in_link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Pages heading a valid line that nothing links to; written one id per line."""
+    """Pages heading a valid line that nothing links to.
+
+    Writes the ids one per line to ``<out_dir>/orphans`` and the bad lines to
+    ``<out_dir>/quarantine``; returns the ids read back.
+    """
     g = link_graph(spark, data_dir)
     orphans = links.orphan_pages(g.sources, g.edges)
     path = out_dir or scratch_path(spark, "orphan_pages")
-    write_key_values(orphans, path, "id")
-    return read_key_values(spark, path).select(F.col("key").cast("bigint").alias("id"))
+    parse.quarantine_of(g.classified).write.mode("errorifexists").parquet(f"{path}/quarantine")
+    write_key_values(orphans, f"{path}/orphans", "id")
+    return read_key_values(spark, f"{path}/orphans").select(F.col("key").cast("bigint").alias("id"))
 
 
 def dangling_targets(spark: SparkSession, data_dir: str) -> DataFrame:

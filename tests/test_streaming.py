@@ -107,3 +107,18 @@ def test_sketch_top_words_matches_exact_counts_on_small_input(spark, tmp_dir):
                                            run=run_of(tmp_dir)).collect()
     assert rows[0].word == "seven" and rows[0].est_count == 2
     assert [r.rank for r in rows] == [1, 2, 3]
+
+
+def test_plain_text_sentence_folder(spark, tmp_dir):
+    folder = os.path.join(tmp_dir, "txt")
+    os.makedirs(folder)
+    for i, s in enumerate(SENTENCES):
+        path = os.path.join(folder, f"{i:03d}.txt")
+        with open(path, "w") as f:
+            f.write(s + "\n\n")
+        os.utime(path, (1_772_323_200 + i, 1_772_323_200 + i))
+    run = run_of(tmp_dir)
+    lines = sw.sentence_stream(spark, folder, files_per_trigger=2, fmt="text")
+    sw.run_to_end(sw.start_running_counts(lines, run.out, run.checkpoint))
+    got = {r.word: r["count"] for r in sw.final_counts(spark, run.out).collect()}
+    assert sum(got.values()) == 32 and got["the"] == 4
