@@ -15,14 +15,12 @@ restart without double counting.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sparkworks.functions.text import (
     STREAM_STOP_WORDS,
@@ -194,42 +192,40 @@ def top_reports(spark: SparkSession, top_out: str) -> DataFrame:
 
 
 # -- per-event totals ----------------------------------------------------------
-_PER_EVENT_SCHEMA = T.StructType([T.StructField("word", T.StringType()),
-                                  T.StructField("count", T.LongType())])
+# Totals per exploded chunk of a word's range; chunks are spread over tasks.
+PER_EVENT_CHUNK = 100_000
 
 
-def _emit_totals(key: tuple, chunks: Iterator[pd.DataFrame],
-                 state: GroupState) -> Iterator[pd.DataFrame]:
-    """Number a word's new occurrences on from its stored running total."""
-    total = state.get[0] if state.exists else 0
-    for chunk in chunks:
-        k = len(chunk)
-        if k:
-            yield pd.DataFrame({"word": [key[0]] * k,
-                                "count": range(total + 1, total + k + 1)})
-            total += k
-    state.update((total,))
+def per_event_from_changelog(changelog: DataFrame, chunk: int = PER_EVENT_CHUNK) -> DataFrame:
+    """(word, count) once per incoming word, derived from a changelog of totals.
+
+    A word whose total went from P to T in a micro-batch received T - P words
+    in it, numbered P + 1 to T.  P is the word's total at its previous
+    changelog row (a ``lag`` over at most one row per word and batch), and
+    each range is cut into chunks that are spread over tasks before being
+    exploded, so a very frequent word is numbered by many tasks.
+    """
+    by_batch = Window.partitionBy("word").orderBy("batch_id")
+    ranges = changelog.select("word", "count", F.coalesce(
+        F.lag("count").over(by_batch), F.lit(0)).cast("bigint").alias("_prev"))
+    starts = ranges.select("word", "count", F.explode(F.sequence(
+        F.col("_prev") + 1, F.col("count"), F.lit(chunk).cast("bigint"))).alias("_start"))
+    chunks = starts.select("word", "_start", F.least(
+        F.col("_start") + F.lit(chunk - 1), F.col("count")).alias("_end"))
+    parts = int(changelog.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return chunks.repartition(parts).select(
+        "word", F.explode(F.sequence("_start", "_end")).alias("count"))
 
 
 def start_per_event_counts(lines: DataFrame, out: str, checkpoint: str,
                            **trigger) -> StreamingQuery:
-    """Emit (word, running total) once per incoming word.
-
-    The per-word total is custom state (``applyInPandasWithState``); a word's
-    occurrences in a batch arrive as a stream of Arrow chunks, so a frequent
-    word never has to fit in memory at once.
-    """
-    words = sentence_words(lines)
-    totals = words.groupBy("word").applyInPandasWithState(
-        _emit_totals, _PER_EVENT_SCHEMA, "total long", "append", GroupStateTimeout.NoTimeout)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, out, batch_id)
-    return start(totals, handle, checkpoint, output_mode="append", **trigger)
+    """Keep the running-count changelog from which per-event totals are derived."""
+    return start_running_counts(lines, out, checkpoint, **trigger)
 
 
-def per_event_counts(spark: SparkSession, out: str) -> DataFrame:
-    return _read_batches(spark, out, "word string, count bigint").select("word", "count")
+def per_event_counts(spark: SparkSession, out: str, chunk: int = PER_EVENT_CHUNK) -> DataFrame:
+    """Every intermediate running total, one row per incoming word: (word, count)."""
+    return per_event_from_changelog(count_changelog(spark, out), chunk)
 
 
 # -- ingest --------------------------------------------------------------------

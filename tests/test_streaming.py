@@ -122,3 +122,12 @@ def test_plain_text_sentence_folder(spark, tmp_dir):
     sw.run_to_end(sw.start_running_counts(lines, run.out, run.checkpoint))
     got = {r.word: r["count"] for r in sw.final_counts(spark, run.out).collect()}
     assert sum(got.values()) == 32 and got["the"] == 4
+
+
+def test_per_event_ranges_are_split_into_chunks(spark):
+    changelog = spark.createDataFrame(
+        [(0, "hot", 7), (1, "hot", 12), (1, "cold", 1), (2, "hot", 13)],
+        "batch_id long, word string, count long")
+    rows = sw.per_event_from_changelog(changelog, chunk=3).collect()
+    assert sorted(r["count"] for r in rows if r.word == "hot") == list(range(1, 14))
+    assert [r["count"] for r in rows if r.word == "cold"] == [1]
