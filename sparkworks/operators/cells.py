@@ -65,10 +65,6 @@ class TableExistsError(ValueError):
     """A table of that name already exists in the store."""
 
 
-class UnknownColumnError(ValueError):
-    """A requested column names a family the table does not declare."""
-
-
 def newest_cells(cells: DataFrame) -> DataFrame:
     """The version with the greatest (ts, put_id) of every cell."""
     best = F.max_by(F.struct("value", "ts", "put_id"), F.struct("ts", "put_id")).alias("_v")
