@@ -32,6 +32,8 @@ from sparkworks.operators.joins import bounded_broadcast
 
 CREATED, EXISTS, INVALID = "created", "exists", "invalid"
 UNKNOWN_TABLE, UNKNOWN_FAMILY = "unknown_table", "unknown_family"
+# Buckets of a store: size them so that one bucket of live cells is a few
+# hundred MB (see ``buckets_for``); every bucket is written by one task.
 DEFAULT_BUCKETS = 16
 MAX_TABLES = 100_000
 
@@ -72,6 +74,12 @@ def newest_cells(cells: DataFrame) -> DataFrame:
             .select(*CELL_KEY, "_v.value", "_v.ts", "_v.put_id"))
 
 
+def buckets_for(input_bytes: int, bytes_per_bucket: int = 512 << 20,
+                minimum: int = DEFAULT_BUCKETS) -> int:
+    """A bucket count for a store loaded from ``input_bytes`` of puts."""
+    return max(minimum, -(-input_bytes // bytes_per_bucket))
+
+
 def parse_columns(columns: Sequence[str]) -> list[tuple[str, str]]:
     """``family:qualifier`` strings as (family, qualifier) pairs."""
     pairs = []
@@ -120,7 +128,15 @@ class CellStore:
         return self.spark.createDataFrame([], schema)
 
     def bucket_of(self, row_key: Column) -> Column:
-        return F.pmod(F.xxhash64(row_key), F.lit(self.buckets)).cast("int")
+        """The row key's bucket: the Murmur3 hash Spark's hash partitioner uses.
+
+        ``repartition(buckets, "row_key")`` therefore sends each bucket to
+        exactly one task, which writes one file per table and family.
+        """
+        return F.pmod(F.hash(row_key), F.lit(self.buckets)).cast("int")
+
+    def _by_bucket(self, cells: DataFrame) -> DataFrame:
+        return cells.repartition(self.buckets, "row_key")
 
     # -- catalog --------------------------------------------------------------
     def tables(self) -> DataFrame:
@@ -221,7 +237,7 @@ class CellStore:
         columns = [f.name for f in STORED_SCHEMA.fields]
         if not self._exists(self.cells_path):
             # An empty store: the batch's winners are the store.
-            (delta.repartition(*parts).select(*columns).write.mode("errorifexists")
+            (self._by_bucket(delta).select(*columns).write.mode("errorifexists")
              .partitionBy(*parts).parquet(self.cells_path))
             return
         # The batch's winners are computed once and reused below.
@@ -233,7 +249,7 @@ class CellStore:
         merged = newest_cells(old.select(*CELL_COLUMNS).unionByName(delta.select(*CELL_COLUMNS)))
         merged = merged.withColumn("bucket", self.bucket_of(F.col("row_key")))
         # Materialise before overwriting the partitions the merge reads from.
-        staged = merged.repartition(*parts).checkpoint(eager=True)
+        staged = self._by_bucket(merged).checkpoint(eager=True)
         (staged.select(*columns)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts).parquet(self.cells_path))

@@ -13,9 +13,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkworks.operators.cells import CELL_COLUMNS, CellStore
+from sparkworks.operators.cells import CELL_COLUMNS, CellStore, buckets_for
 from sparkworks.session import scratch_path
-from sparkworks.sources.tables import read_table
+from sparkworks.sources.tables import read_table, table_path
 
 # Keys fetched by get_cells when none are given: a repeat, keys whose byte
 # order differs from numeric order, a key with a trailing blank and absent keys.
@@ -31,9 +31,20 @@ def _puts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "cell_puts", *CELL_COLUMNS)
 
 
+def _bytes_of(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength())
+
+
 def new_store(spark: SparkSession, data_dir: str, root: str | None = None) -> CellStore:
-    """A store with the tables of table_requests created, no cells yet."""
-    store = CellStore(spark, root or scratch_path(spark, "cell_store"))
+    """A store with the tables of table_requests created, no cells yet.
+
+    Its bucket count follows the size of the put log on storage.
+    """
+    buckets = buckets_for(_bytes_of(spark, table_path(data_dir, "cell_puts")))
+    store = CellStore(spark, root or scratch_path(spark, "cell_store"), buckets)
     store.create_tables(_requests(spark, data_dir))
     return store
 
