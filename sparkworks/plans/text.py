@@ -20,7 +20,7 @@ from sparkworks.functions.text import (
 from sparkworks.operators import sampling, sketches, words
 from sparkworks.session import scratch_path
 from sparkworks.sources.tables import read_table, read_text_table
-from sparkworks.sources.text_files import read_key_values, write_key_values
+from sparkworks.sources.text_files import read_delimiters, read_key_values, write_key_values
 
 # Positions fetched by take_title_lines when none are given: repeats, an
 # unordered tail and positions past either end of the corpus.
@@ -38,8 +38,15 @@ def _pattern(delimiters: str | None) -> str:
 
 
 def title_word_counts(spark: SparkSession, data_dir: str, delimiters: str | None = None,
-                      stop_words: DataFrame | None = None) -> DataFrame:
-    """Word counts of the titles less a user's stop-word table (default: stop_words)."""
+                      stop_words: DataFrame | None = None,
+                      delimiter_file: str | None = None) -> DataFrame:
+    """Word counts of the titles less a user's stop-word table (default: stop_words).
+
+    The delimiter set is ``delimiters``, or every character of
+    ``delimiter_file`` plus newline, or the default title delimiters.
+    """
+    if delimiter_file is not None:
+        delimiters = read_delimiters(spark, delimiter_file)
     stops = stop_words if stop_words is not None else read_table(
         spark, data_dir, "stop_words", "word")
     tokens = words.tokenize(_titles(spark, data_dir), pattern=_pattern(delimiters),
@@ -56,12 +63,13 @@ def _write_and_reload(spark: SparkSession, df: DataFrame, key: str, value: str,
 
 
 def title_count(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                delimiters: str | None = None, stop_words: DataFrame | None = None) -> DataFrame:
+                delimiters: str | None = None, stop_words: DataFrame | None = None,
+                delimiter_file: str | None = None) -> DataFrame:
     """Count title words less the user's stop words; write word<TAB>count lines.
 
     The folder must not exist.  Returns the counts as read back from it.
     """
-    counts = title_word_counts(spark, data_dir, delimiters, stop_words)
+    counts = title_word_counts(spark, data_dir, delimiters, stop_words, delimiter_file)
     return _write_and_reload(spark, counts, "word", "count", out_dir, "title_count")
 
 
@@ -74,9 +82,11 @@ def reload_word_counts(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def top_titles(spark: SparkSession, data_dir: str, n: int = 10, out_dir: str | None = None,
-               delimiters: str | None = None, stop_words: DataFrame | None = None) -> DataFrame:
+               delimiters: str | None = None, stop_words: DataFrame | None = None,
+               delimiter_file: str | None = None) -> DataFrame:
     """The n greatest (count, word) pairs, ascending; written as word<TAB>count lines."""
-    top = words.top_ascending(title_word_counts(spark, data_dir, delimiters, stop_words), n)
+    counts = title_word_counts(spark, data_dir, delimiters, stop_words, delimiter_file)
+    top = words.top_ascending(counts, n)
     written = _write_and_reload(spark, top, "word", "count", out_dir, "top_titles",
                                 single_file=True)
     return written.orderBy("count", "word")

@@ -172,3 +172,13 @@ def test_heavy_hitters_near_the_threshold(spark):
     got = {r.word: r.est_count for r in sketches.heavy_hitters(tokens, 0.099).collect()}
     assert got == {w: c for w, c in exact.items() if c >= 0.099 * total}
     assert got
+
+
+def test_delimiter_file_option(spark, small_dir, tmp_dir):
+    path = os.path.join(tmp_dir, "delims.txt")
+    with open(path, "w") as f:
+        f.write("_ :")
+    counts = {r.word: r["count"] for r in
+              text.title_word_counts(spark, small_dir, delimiter_file=path).collect()}
+    assert counts and all("_" not in w and " " not in w and ":" not in w for w in counts)
+    assert any("-" in w for w in counts) or any("(" in w for w in counts)
