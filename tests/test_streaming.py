@@ -6,6 +6,8 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from sparkworks.plans import streams
 from sparkworks.plans.streams import StreamRun
@@ -131,3 +133,19 @@ def test_per_event_ranges_are_split_into_chunks(spark):
     rows = sw.per_event_from_changelog(changelog, chunk=3).collect()
     assert sorted(r["count"] for r in rows if r.word == "hot") == list(range(1, 14))
     assert [r["count"] for r in rows if r.word == "cold"] == [1]
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.lists(st.lists(st.text(alphabet="ab AB-|_,1\t", max_size=10), min_size=1, max_size=3),
+                min_size=1, max_size=4),
+       st.integers(min_value=1, max_value=3))
+def test_stream_count_equals_batch_for_any_split(spark, files, per_trigger):
+    import tempfile
+    root = tempfile.mkdtemp(prefix="split-")
+    folder = write_files(os.path.join(root, "in"), files)
+    got = {r.word: r["count"] for r in
+           streams.stream_word_count(spark, folder, files_per_trigger=per_trigger,
+                                     run=run_of(root)).collect()}
+    lines = spark.createDataFrame([(t,) for f in files for t in f], "text string")
+    expected = {r.word: r["count"] for r in sw.running_counts(sw.sentence_words(lines)).collect()}
+    assert got == expected
