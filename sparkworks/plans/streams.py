@@ -128,36 +128,19 @@ def sentence_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) over tables registered under their names.
-# Each states what the job of the same name returns over the whole stream.
+# SENTENCE_PIECES_SQL defines the CTEs pieces, words (case kept) and norm
+# (lower-cased, stream stop words removed) over stream_lines.
 _SQL_P2 = SENTENCE_SPLIT_PATTERN.replace("'", "''")
 _SQL_STREAM_STOPS = ", ".join(f"'{w}'" for w in STREAM_STOP_WORDS)
-_SQL_KEPT = r"text IS NOT NULL AND regexp_matches(text, '[^\x00-\x20]')"
-_SQL_PIECES = f"""
+KEPT_LINES_SQL = r"text IS NOT NULL AND regexp_matches(text, '[^\x00-\x20]')"
+SENTENCE_PIECES_SQL = f"""
 pieces AS (SELECT file_name, unnest(regexp_split_to_array(text, '{_SQL_P2}')) AS word
-           FROM stream_lines WHERE {_SQL_KEPT}),
+           FROM stream_lines WHERE {KEPT_LINES_SQL}),
 words AS (SELECT file_name, word FROM pieces WHERE word <> ''),
 norm AS (SELECT lower(word) AS word FROM words WHERE lower(word) NOT IN ({_SQL_STREAM_STOPS}))
 """
 
 SENTENCE_WORD_COUNT_SQL = f"""
-WITH {_SQL_PIECES}
+WITH {SENTENCE_PIECES_SQL}
 SELECT word, count(*) AS count, count(DISTINCT file_name) AS files FROM words GROUP BY word
 """
-
-STREAM_WORD_COUNT_SQL = f"WITH {_SQL_PIECES} SELECT word, count(*) AS count FROM words GROUP BY word"
-
-STREAM_NORMALIZED_WORD_COUNT_SQL = (
-    f"WITH {_SQL_PIECES} SELECT word, count(*) AS count FROM norm GROUP BY word")
-
-STREAM_TOP_WORDS_SQL = f"""
-WITH {_SQL_PIECES}, c AS (SELECT word, count(*) AS count FROM norm GROUP BY word)
-SELECT CAST(row_number() OVER (ORDER BY count DESC, word) AS INTEGER) AS rank, word, count
-FROM c ORDER BY count DESC, word LIMIT 10
-"""
-
-RUNNING_COUNTS_PER_EVENT_SQL = f"""
-WITH {_SQL_PIECES}, c AS (SELECT word, count(*) AS n FROM words GROUP BY word)
-SELECT word, unnest(range(1, n + 1)) AS count FROM c
-"""
-
-STREAM_LINE_INGEST_SQL = f"SELECT line_id, file_name, text FROM stream_lines WHERE {_SQL_KEPT}"
