@@ -242,10 +242,17 @@ class CellStore:
             return
         # The batch's winners are computed once and reused below.
         delta = delta.checkpoint(eager=True)
-        touched = delta.select(*parts).distinct()
-        stored = self._read(self.cells_path, STORED_SCHEMA)
-        # Partition values of the batch: at most tables x families x buckets rows.
-        old = stored.join(bounded_broadcast(touched), parts, "left_semi")
+        # Partitions the batch touches: at most tables x families x buckets
+        # values, read as a static partition filter so only they are scanned.
+        touched: dict[tuple[str, str], list[int]] = {}
+        for r in delta.select(*parts).distinct().collect():
+            touched.setdefault((r.table_name, r.family), []).append(r.bucket)
+        in_touched = F.lit(False)
+        for (table, family), buckets in touched.items():
+            in_touched = in_touched | ((F.col("table_name") == F.lit(table))
+                                       & (F.col("family") == F.lit(family))
+                                       & F.col("bucket").isin(sorted(buckets)))
+        old = self._read(self.cells_path, STORED_SCHEMA).where(in_touched)
         merged = newest_cells(old.select(*CELL_COLUMNS).unionByName(delta.select(*CELL_COLUMNS)))
         merged = merged.withColumn("bucket", self.bucket_of(F.col("row_key")))
         # Materialise before overwriting the partitions the merge reads from.
