@@ -39,6 +39,11 @@ def _lines(spark: SparkSession, folder: str, files_per_trigger: int | None) -> D
     return sw.sentence_stream(spark, folder, files_per_trigger or DEFAULT_FILES_PER_TRIGGER)
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """State partitions of a new stream job: twice the cores of the cluster."""
+    return 2 * spark.sparkContext.defaultParallelism
+
+
 def run_running_counts(spark: SparkSession, folder: str, normalize: bool,
                        run: StreamRun | None = None, files_per_trigger: int | None = None,
                        with_top: bool = False, n: int = 10) -> StreamRun:
@@ -46,7 +51,8 @@ def run_running_counts(spark: SparkSession, folder: str, normalize: bool,
     run = run or StreamRun.fresh(spark, "running_counts")
     top_out = f"{run.out}_top" if with_top else None
     q = sw.start_running_counts(_lines(spark, folder, files_per_trigger), run.out,
-                                run.checkpoint, normalize=normalize, top_out=top_out, n=n)
+                                run.checkpoint, normalize=normalize, top_out=top_out, n=n,
+                                state_partitions=state_partitions(spark))
     sw.run_to_end(q)
     return run
 
@@ -94,7 +100,8 @@ def running_counts_per_event(spark: SparkSession, folder: str,
                              run: StreamRun | None = None) -> DataFrame:
     """(word, count) once per incoming word, count being its new running total."""
     run = run or StreamRun.fresh(spark, "per_event")
-    q = sw.start_per_event_counts(_lines(spark, folder, files_per_trigger), run.out, run.checkpoint)
+    q = sw.start_per_event_counts(_lines(spark, folder, files_per_trigger), run.out,
+                                  run.checkpoint, state_partitions=state_partitions(spark))
     sw.run_to_end(q)
     return sw.per_event_counts(spark, run.out)
 

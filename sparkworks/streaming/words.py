@@ -115,15 +115,29 @@ def _previous(spark: SparkSession, out: str, schema: str, batch_id: int) -> Data
 
 def start(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
           output_mode: str = "update", available_now: bool = True,
-          processing_time: str | None = None) -> StreamingQuery:
-    """Start a query that hands every micro-batch to ``handler``."""
+          processing_time: str | None = None,
+          state_partitions: int | None = None) -> StreamingQuery:
+    """Start a query that hands every micro-batch to ``handler``.
+
+    ``state_partitions`` sets the shuffle (and state) partitions of a new
+    query; the query keeps its own copy of the session settings from the
+    start, and a restart takes the number from its checkpoint.
+    """
     writer = (df.writeStream.outputMode(output_mode).foreachBatch(handler)
               .option("checkpointLocation", checkpoint))
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    conf = df.sparkSession.conf
+    before = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(int(state_partitions)))
+    try:
+        return writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", before)
 
 
 # -- running counts and their changelog -----------------------------------------
