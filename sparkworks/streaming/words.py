@@ -140,6 +140,19 @@ def start(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint:
         conf.set("spark.sql.shuffle.partitions", before)
 
 
+def write_stream(df: DataFrame, out: str, checkpoint: str, output_mode: str = "append",
+                 **trigger) -> StreamingQuery:
+    """Deliver any streaming DataFrame to ``<out>/batch_id=<n>`` folders, once per batch."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch, out, batch_id)
+    return start(df, handle, checkpoint, output_mode=output_mode, **trigger)
+
+
+def read_stream_output(spark: SparkSession, out: str, schema: str) -> DataFrame:
+    """Rows written by :func:`write_stream`, with their ``batch_id``."""
+    return _read_batches(spark, out, schema)
+
+
 # -- running counts and their changelog -----------------------------------------
 def count_updates_handler(out: str, top_out: str | None = None, n: int = 10):
     """foreachBatch handler for running counts in update mode.

@@ -149,3 +149,13 @@ def test_stream_count_equals_batch_for_any_split(spark, files, per_trigger):
     lines = spark.createDataFrame([(t,) for f in files for t in f], "text string")
     expected = {r.word: r["count"] for r in sw.running_counts(sw.sentence_words(lines)).collect()}
     assert got == expected
+
+
+def test_write_stream_delivers_each_batch_once(spark, tmp_dir):
+    folder = write_files(os.path.join(tmp_dir, "in"), [[s] for s in SENTENCES])
+    run = run_of(tmp_dir)
+    words = sw.sentence_words(sw.sentence_stream(spark, folder, files_per_trigger=2),
+                              keep=("file_name",))
+    sw.run_to_end(sw.write_stream(words, run.out, run.checkpoint))
+    rows = sw.read_stream_output(spark, run.out, "file_name string, word string").collect()
+    assert len(rows) == 32 and sorted({r.batch_id for r in rows}) == [0, 1, 2]
