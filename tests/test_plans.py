@@ -44,3 +44,10 @@ def test_cell_reads_prune_partitions(spark, tmp_dir):
                                           "family string, qualifier string, value string, ts long"))
     plan = store.scan("t", ["personal:name"])._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(table_name" in plan and "family" in plan
+
+
+def test_link_lines_are_split_once(spark, small_dir):
+    plan = plan_of(links.in_link_counts(spark, small_dir))
+    assert "Generate explode(array(" in plan
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and all("split(" not in line for line in filters)
