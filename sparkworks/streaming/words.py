@@ -174,6 +174,9 @@ def count_updates_handler(out: str, top_out: str | None = None, n: int = 10):
             ranked = top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"),
                                 "word", "count")
             _write_batch(ranked, top_out, batch_id)
+            stored = spark.read.schema("rank int, word string, count bigint") \
+                .parquet(_batch_dir(top_out, batch_id))
+            _write_batch(report_of(stored), f"{top_out}_reports", batch_id)
     return handle
 
 
@@ -207,17 +210,21 @@ def final_top(spark: SparkSession, top_out: str) -> DataFrame:
     return hist.join(last, "batch_id", "left_semi").select("rank", "word", "count")
 
 
-def top_reports(spark: SparkSession, top_out: str) -> DataFrame:
-    """One text report per batch: ``top-words = [ (w , c) , … ]``."""
-    hist = top_history(spark, top_out)
+def report_of(top: DataFrame) -> DataFrame:
+    """One row: the ``top-words = [ (w , c) , … ]`` text of a ranked top (n rows)."""
     entry = F.struct("rank", F.concat(F.lit("("), "word", F.lit(" , "),
                                       F.col("count").cast("string"), F.lit(")")).alias("e"))
-    per_batch = hist.groupBy("batch_id").agg(F.sort_array(F.collect_list(entry)).alias("es"))
-    return per_batch.select("batch_id", F.concat(
+    entries = top.agg(F.sort_array(F.collect_list(entry)).alias("es"))
+    return entries.select(F.concat(
         F.lit(REPORT_PREFIX), F.array_join(F.transform("es", lambda x: x["e"]), " , "),
         F.lit(REPORT_SUFFIX)).alias("report"))
 
 
+def top_reports(spark: SparkSession, top_out: str) -> DataFrame:
+    """One text report per batch, as delivered: batch_id, report."""
+    return _read_batches(spark, f"{top_out}_reports", "report string").select("batch_id", "report")
+
+
 # -- per-event totals ----------------------------------------------------------
 # Totals per exploded chunk of a word's range; chunks are spread over tasks.
 PER_EVENT_CHUNK = 100_000
