@@ -17,10 +17,11 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Items a frequent-items sketch tracks; its count error is a few parts in
-# ten thousand of the stream length at this size, well inside the bounds the
-# callers promise, and its state is a few MB whatever the vocabulary.
-DEFAULT_SKETCH_ITEMS = 100_000
+# Items a frequent-items sketch tracks: its count error is about 3.5 / items
+# of the stream length (under 2e-4 here), well inside the bounds the callers
+# promise, and its state stays bounded whatever the vocabulary.  Partial
+# sketches are merged in one final task, so this also bounds that merge.
+DEFAULT_SKETCH_ITEMS = 20_000
 _MAX_SKETCH_ITEMS = 1_000_000
 
 
@@ -45,7 +46,7 @@ def heavy_hitters(tokens: DataFrame, phi: float = 0.001, col: str = "word",
     if not 0 < phi < 1:
         raise ValueError("phi must lie strictly between 0 and 1")
     candidates_n = min(_MAX_SKETCH_ITEMS, math.ceil(2 / phi))
-    items = min(_MAX_SKETCH_ITEMS, max(sketch_items or DEFAULT_SKETCH_ITEMS, 8 * candidates_n))
+    items = min(_MAX_SKETCH_ITEMS, sketch_items or max(DEFAULT_SKETCH_ITEMS, 8 * candidates_n))
     words = tokens.select(F.col(col).alias("word")).where(F.col("word").isNotNull())
     sketch = words.agg(
         F.count(F.lit(1)).alias("total"),
