@@ -20,7 +20,12 @@ from sparkworks.functions.text import (
 from sparkworks.operators import sampling, sketches, words
 from sparkworks.session import scratch_path
 from sparkworks.sources.tables import read_table, read_text_table
-from sparkworks.sources.text_files import read_delimiters, read_key_values, write_key_values
+from sparkworks.sources.text_files import (
+    read_delimiters,
+    read_key_values,
+    read_list,
+    write_key_values,
+)
 
 # Positions fetched by take_title_lines when none are given: repeats, an
 # unordered tail and positions past either end of the corpus.
@@ -39,14 +44,19 @@ def _pattern(delimiters: str | None) -> str:
 
 def title_word_counts(spark: SparkSession, data_dir: str, delimiters: str | None = None,
                       stop_words: DataFrame | None = None,
-                      delimiter_file: str | None = None) -> DataFrame:
-    """Word counts of the titles less a user's stop-word table (default: stop_words).
+                      delimiter_file: str | None = None,
+                      stop_words_file: str | None = None) -> DataFrame:
+    """Word counts of the titles less a user's stop words.
 
+    Stop words come from ``stop_words`` (a ``word`` table), or a text file
+    with one entry per line (``stop_words_file``), or the stop_words table.
     The delimiter set is ``delimiters``, or every character of
     ``delimiter_file`` plus newline, or the default title delimiters.
     """
     if delimiter_file is not None:
         delimiters = read_delimiters(spark, delimiter_file)
+    if stop_words is None and stop_words_file is not None:
+        stop_words = read_list(spark, stop_words_file, "word")
     stops = stop_words if stop_words is not None else read_table(
         spark, data_dir, "stop_words", "word")
     tokens = words.tokenize(_titles(spark, data_dir), pattern=_pattern(delimiters),

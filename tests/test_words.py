@@ -182,3 +182,12 @@ def test_delimiter_file_option(spark, small_dir, tmp_dir):
               text.title_word_counts(spark, small_dir, delimiter_file=path).collect()}
     assert counts and all("_" not in w and " " not in w and ":" not in w for w in counts)
     assert any("-" in w for w in counts) or any("(" in w for w in counts)
+
+
+def test_stop_words_file_option(spark, small_dir, tmp_dir):
+    path = os.path.join(tmp_dir, "stops.txt")
+    with open(path, "w") as f:
+        f.write("the\nof \n")
+    counts = {r.word: r["count"] for r in
+              text.title_word_counts(spark, small_dir, stop_words_file=path).collect()}
+    assert "the" not in counts and "of" in counts
