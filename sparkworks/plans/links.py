@@ -125,8 +125,9 @@ def popularity_league(spark: SparkSession, data_dir: str, league: DataFrame | No
     path = out_dir or scratch_path(spark, "popularity_league")
     write_key_values(ranked, path, "id", "rank")
     kv = read_key_values(spark, path)
+    # Rank rises strictly with the in-link count, so (rank, id) is (count, id) order.
     return kv.select(F.col("key").cast("bigint").alias("id"),
-                     F.col("value").cast("bigint").alias("rank"))
+                     F.col("value").cast("bigint").alias("rank")).orderBy("rank", "id")
 
 
 def unlinked_league_members(spark: SparkSession, data_dir: str) -> DataFrame:
