@@ -207,7 +207,8 @@ def final_top(spark: SparkSession, top_out: str) -> DataFrame:
     """The top after the last batch: rank, word, count."""
     hist = top_history(spark, top_out)
     last = hist.agg(F.max("batch_id").alias("batch_id"))
-    return hist.join(last, "batch_id", "left_semi").select("rank", "word", "count")
+    return hist.join(last, "batch_id", "left_semi").select("rank", "word", "count") \
+        .orderBy("rank")
 
 
 def report_of(top: DataFrame) -> DataFrame:
