@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkworks.llm import decontaminate, toxicity
+from sparkworks.llm import decontaminate, jaccard_join, toxicity
 
 #: Label columns in the order in which the chain predicts them; the last one decides.
 TOXICITY_CATEGORIES = ("low_quality", "toxic")
@@ -36,3 +36,8 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     models = toxicity.train_toxicity(docs, toxicity_labels(spark, data_dir), TOXICITY_CATEGORIES)
     return toxicity.score_toxicity(docs, models, TOXICITY_CATEGORIES)
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its distinct three-word shingles and its group at 90 per cent similarity."""
+    return jaccard_join.near_duplicate_groups(_table(spark, data_dir, "documents"), n=3, percent=90)
