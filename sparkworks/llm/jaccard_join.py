@@ -14,6 +14,10 @@ and large sets differently:
 The boundary between the two is the size that makes the estimated number of
 subsets plus list entries read smallest.
 
+Candidates are first compared by parity signatures: bit k tells whether the set
+has an odd number of elements in hash class k, so differing bits never exceed
+differing elements and no link is lost.  What passes is verified on whole texts.
+
 No list is expanded into all its pairs.  A first scan compares each entry with
 the list's most typical set, the one with the fewest rare n-grams before the
 shared one.  Links found merge sets into components.  A second scan compares
@@ -48,6 +52,10 @@ MOST_LIGHT = 40
 #: Lists whose estimated length exceeds 2^BLOCK_BITS are split into blocks of about that length.
 BLOCK_BITS = 16
 _LEVEL_SHIFT = 58
+#: 64-bit words of a parity signature.
+SIGNATURE_WORDS = 8
+#: Most ids that are sent to all tasks to pick the texts to verify; more are joined by a shuffle.
+BROADCAST_IDS = 1_000_000
 
 
 def least_overlap(a: int, b: int, percent: int) -> int:
@@ -153,7 +161,7 @@ def _sets(texts: DataFrame, n: int, percent: int) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in ts.text_slices(batches):
-            sizes, marks, keys, places = [], [], [], []
+            sizes, marks, signs, keys, places = [], [], [], [], []
             for codes in ngram_sets(part, n):
                 size = len(codes)
                 own, at = subset_keys(codes, percent) if 0 < size <= boundary else ([], [])
@@ -165,15 +173,17 @@ def _sets(texts: DataFrame, n: int, percent: int) -> DataFrame:
                 sizes.append(size)
                 marks.append((int(codes.sum(dtype=np.uint64).view(np.int64)),
                               int(ts.mix(codes).sum(dtype=np.uint64).view(np.int64))))
+                odd = np.bincount(codes & np.uint64(64 * SIGNATURE_WORDS - 1), minlength=64 * SIGNATURE_WORDS) & 1
+                signs.append(np.packbits(odd.astype(bool)).view(np.int64))
                 keys.append(own)
                 places.append(at)
             yield pa.record_batch({
                 "doc_id": part.rows.column("doc_id"), "n": pa.array(sizes, pa.int32()),
                 "f1": pa.array([m[0] for m in marks], pa.int64()), "f2": pa.array([m[1] for m in marks], pa.int64()),
-                "keys": pa.array(keys, pa.list_(pa.int64())), "places": pa.array(places, pa.list_(pa.int32()))})
+                "sign": pa.array(signs, pa.list_(pa.int64())), "keys": pa.array(keys, pa.list_(pa.int64())), "places": pa.array(places, pa.list_(pa.int32()))})
 
     return texts.mapInArrow(
-        describe, "doc_id long, n int, f1 long, f2 long, keys array<long>, places array<int>")
+        describe, "doc_id long, n int, f1 long, f2 long, sign array<long>, keys array<long>, places array<int>")
 
 
 _MET = "kind string, key long, a long, b long, n int, place int"
@@ -242,13 +252,15 @@ def _second_scan(percent: int):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns, lists = _read_lists(batches, ["key", "place", "a"])
         for a, b in lists:
-            _, sets, n, place, group = (c[a:b] for c in columns)
+            _, sets, n, place, group, signs = (c[a:b] for c in columns)
             names, inverse, sizes = np.unique(group, return_inverse=True, return_counts=True)
             if len(names) == 1:
                 continue
-            found = []
+            signs, found = np.stack(signs), []
             for i in np.flatnonzero(inverse != np.argmax(sizes)):
                 near = np.flatnonzero((group != group[i]) & _possible(n[i], place[i], n, place, percent))
+                apart = np.bitwise_count(signs[near] ^ signs[i]).sum(axis=1, dtype=int)
+                near = near[apart * (100 + percent) <= (n[near] + n[i]) * (100 - percent)]
                 found.append(np.column_stack([np.maximum(sets[near], sets[i]), np.minimum(sets[near], sets[i])]))
             pairs = np.unique(np.concatenate(found), axis=0)
             if len(pairs):
@@ -257,8 +269,18 @@ def _second_scan(percent: int):
     return scan
 
 
+def _alike(pairs: DataFrame, signs: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose parity signatures don't rule out a link."""
+    both = (pairs.join(signs.toDF("a", "n_a", "sign_a"), "a").join(signs.toDF("b", "n_b", "sign_b"), "b"))
+    apart = sum(F.bit_count(F.col("sign_a")[i].bitwiseXOR(F.col("sign_b")[i])) for i in range(SIGNATURE_WORDS))
+    return both.where(apart * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)).select("a", "b").distinct()
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs whose sets have the wanted similarity, from their whole texts."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    ids = F.broadcast(ids) if pairs.count() <= BROADCAST_IDS // 2 else ids
+    texts = texts.join(ids, "doc_id", "left_semi")
     both = (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
 
@@ -292,7 +314,7 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col
 
     sets = stored(_sets(texts, n, percent), "sets")
     distinct = stored(sets.where("n > 0 and doc_id is not null").groupBy("f1", "f2", "n").agg(
-        F.min("doc_id").alias("set_id"), F.first("keys").alias("keys"), F.first("places").alias("places")), "distinct")
+        F.min("doc_id").alias("set_id"), F.first("sign").alias("sign"), F.first("keys").alias("keys"), F.first("places").alias("places")), "distinct")
 
     entries = distinct.select("set_id", "n", F.explode(F.arrays_zip("keys", "places")).alias("e")).select(
         F.col("e.keys").alias("key"), "set_id", "n", F.col("e.places").alias("place"))
@@ -306,14 +328,16 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col
                    "set_id", "n", "place"))
     met = stored(entries.repartition("key").mapInArrow(_first_scan(percent), _MET), "met")
 
+    signs = distinct.select("set_id", "n", "sign")
     pairs = met.where("kind = 'pair'").select("a", "b").distinct()
+    alike = stored(_alike(pairs, signs, percent), "alike")
     links = stored(met.where("kind = 'link'").select("a", "b").unionByName(
-        _verified(pairs, texts, n, percent)).distinct(), "links")
+        _verified(alike, texts, n, percent)).distinct(), "links")
     groups = _components(links)
     rest = (met.where("kind = 'rest'").join(groups.withColumnRenamed("id", "a"), "a", "left")
-            .select("key", "a", "n", "place", F.coalesce("component", "a").alias("component")))
-    more = (rest.repartition("key").mapInArrow(_second_scan(percent), "a long, b long").distinct()
-            .join(pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))), ["a", "b"], "left_anti"))
+            .join(signs.select(F.col("set_id").alias("a"), "sign"), "a")
+            .select("key", "a", "n", "place", F.coalesce("component", "a").alias("component"), "sign"))
+    more = stored(rest.repartition("key").mapInArrow(_second_scan(percent), "a long, b long").distinct(), "across")
     found = stored(_verified(more, texts, n, percent), "more")
     if not found.isEmpty():
         groups = _components(links.unionByName(found))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkworks.llm import decontaminate, jaccard_join, toxicity
+from sparkworks.llm import (
+    decontaminate, jaccard_join, licenses, nearest, substring_dedup, suffix_dedup, toxicity, url_filter)
 
 #: Label columns in the order in which the chain predicts them; the last one decides.
 TOXICITY_CATEGORIES = ("low_quality", "toxic")
@@ -41,3 +42,37 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its distinct three-word shingles and its group at 90 per cent similarity."""
     return jaccard_join.near_duplicate_groups(_table(spark, data_dir, "documents"), n=3, percent=90)
+
+
+#: Hosts and paths with a fixed verdict.
+URL_RULES = (url_filter.Rule("allow", "org", "/"), url_filter.Rule("block", "example.org", "/es/"),
+             url_filter.Rule("block", "example.org", "/en/1"), url_filter.Rule("allow", "com", "/fr/"),
+             url_filter.Rule("block", "com", "/de/"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: host, path, the host rule that fits, and whether the URL is allowed or blocked."""
+    return url_filter.judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every embedding whose id is divisible by 20."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return nearest.nearest_neighbours(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the licenses its text names."""
+    return licenses.scan_licenses(_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: words, words removed as repeats of earlier 20-word passages, digest of the rest."""
+    kept = substring_dedup.remove_repeated_passages(_table(spark, data_dir, "documents"), window=20)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: bytes, bytes and runs removed as repeated 400-byte strings, digest of the rest."""
+    kept = suffix_dedup.remove_repeated_strings(_table(spark, data_dir, "documents"), length=400)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

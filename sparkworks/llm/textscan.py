@@ -90,7 +90,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
                 max_bytes: int = SLICE_BYTES) -> Iterator[Slice]:
     """Cut record batches into slices of at most ``max_bytes`` of text; null reads as empty."""
     for batch in batches:
-        texts = pc.fill_null(batch.column(column), "").cast(pa.large_binary())
+        texts = batch.column(column).cast(pa.large_binary())
+        texts = pc.fill_null(texts, b"") if texts.null_count else texts
         _, offsets, content = texts.buffers()
         if not len(texts):
             continue
