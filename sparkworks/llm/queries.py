@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkworks.llm import (
-    decontaminate, jaccard_join, licenses, nearest, substring_dedup, suffix_dedup, toxicity, url_filter)
+    decontaminate, jaccard_join, licenses, mixing, nearest, substring_dedup, suffix_dedup, token_files, toxicity,
+    url_filter)
+from sparkworks.session import scratch_path
 
 #: Label columns in the order in which the chain predicts them; the last one decides.
 TOXICITY_CATEGORIES = ("low_quality", "toxic")
@@ -76,3 +80,38 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: bytes, bytes and runs removed as repeated 400-byte strings, digest of the rest."""
     kept = suffix_dedup.remove_repeated_strings(_table(spark, data_dir, "documents"), length=400)
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+#: Weights in the tree of domain, language and source; nodes not named weigh 1.
+MIX_WEIGHTS = {("crawl",): 0.4, ("curated",): 0.6} | {
+    (domain, lang): weight for domain in ("crawl", "curated")
+    for lang, weight in (("en", 0.55), ("de", 0.15), ("fr", 0.15), ("es", 0.15))}
+
+#: The end-of-document id of the token files.
+END_ID = 2
+
+
+def mix(docs: DataFrame) -> DataFrame:
+    """Half of the corpus's words, drawn to ``MIX_WEIGHTS``; the first source is the crawl."""
+    domain = F.when(F.col("source") == "src0", "crawl").otherwise("curated")
+    return mixing.mix_sources(docs, {"domain": domain, "lang": F.col("lang"), "source": F.col("source")}, MIX_WEIGHTS)
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents drawn to the target weights, one row per use."""
+    return mix(_table(spark, data_dir, "documents")).select("doc_id", "lang", "source", "n_chars", F.col("_epoch").alias("epoch"))
+
+
+def store_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the documents' token files to fresh shared storage and describe them as read back."""
+    spark = docs.sparkSession
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    path = scratch_path(spark, "token-ids")
+    token_files.write_token_ids(docs, definition, END_ID, path)
+    return token_files.read_token_ids(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: place, number and checksum of its token ids in the files."""
+    return store_tokens(_table(spark, data_dir, "documents"))

@@ -1,9 +1,9 @@
 """Candidates for long passages that stand in several places of a corpus.
 
 A passage is a window of a fixed number of units (words or bytes).  Every
-window is named after the smallest hash among its grams, its anchor, so equal
-windows always have equal anchors.  Neighbouring windows with one anchor form a
-run, and only runs are shuffled: a few per cent of the units.
+window is named after the smallest hash among its grams, its anchor (the first
+of equal ones), so equal windows have equal anchors.  Neighbouring windows
+named after the same gram form a run, and only runs are shuffled.
 
 Runs meet by anchor.  Runs with equal content are settled at once.  Runs that
 share an anchor but differ are returned with their content as *open* runs, in
@@ -70,7 +70,9 @@ def anchored_runs(units: Units, window: int, gram: int) -> tuple[np.ndarray, ...
         return none
     sums = ts.prefix_sums(units.codes)
     grams = ts.range_codes(sums, np.arange(n - gram + 1), np.arange(gram, n + 1))
-    least = _least_in_window(grams, window - gram + 1)
+    # The place in the low bits makes the first of equal grams the smallest.
+    low = np.uint64((1 << len(grams).bit_length()) - 1)
+    least = _least_in_window((grams & ~low) | np.arange(len(grams), dtype=np.uint64), window - gram + 1) & low
     lengths = np.diff(units.bounds)
     inside = np.zeros(n + 1, np.int32)
     long = lengths >= window
@@ -85,7 +87,7 @@ def anchored_runs(units: Units, window: int, gram: int) -> tuple[np.ndarray, ...
         return none
     row = ts.row_of(units.bounds, first)
     last = np.minimum(np.append(first[1:], n), units.bounds[row + 1] - window + 1)
-    return row, first, last - first, least[first], ts.range_codes(sums, first, last + window - 1)
+    return row, first, last - first, grams[least[first]], ts.range_codes(sums, first, last + window - 1)
 
 
 def _first_of_each(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
