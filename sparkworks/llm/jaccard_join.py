@@ -52,7 +52,7 @@ MOST_LIGHT = 40
 #: Lists whose estimated length exceeds 2^BLOCK_BITS are split into blocks of about that length.
 BLOCK_BITS = 16
 _LEVEL_SHIFT = 58
-#: 64-bit words of a parity signature.
+#: 64-bit words of a short parity signature; full ones have at least a bit for each element.
 SIGNATURE_WORDS = 8
 #: Most ids that are sent to all tasks to pick the texts to verify; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
@@ -129,14 +129,29 @@ def ngram_levels(texts: DataFrame, n: int, percent: int) -> tuple[np.ndarray, in
     usual = np.median(counts)
     excess = counts - usual - 6 * np.sqrt(usual)
     levels = np.where(excess >= 1, 1 + np.log2(np.maximum(excess, 1)), 0).astype(np.uint8)
-    total = counts.sum()
-    met = max(1.0, ((counts ** 2).sum() - total ** 2 / width) / max(total, 1))
+    # Sets put their rarest n-grams into lists, so the usual cells tell how long those are.
+    rare = counts[levels == 0]
+    met = max(1.0, rare.var() / max(rare.mean(), 1e-9)) if len(rare) else 1.0
     costs = [(sum(comb(s, c) for c in subset_sizes(s, percent)), prefix_length(s, percent) * (1 + met))
              for s in range(1, MOST_LIGHT + 1)]
     at = [sum(sizes[s] * costs[s - 1][s > x] for s in range(1, MOST_LIGHT + 1)) for x in range(MOST_LIGHT + 1)]
     return levels, int(np.argmin(at))
 
 
+def parity_signature(codes: np.ndarray) -> np.ndarray:
+    """For each hash class whether the set has an odd number of elements in it, as 64-bit words."""
+    words = max(SIGNATURE_WORDS, 1 << (max(len(codes) - 1, 0) // 64).bit_length())
+    odd = np.bincount((codes & np.uint64(64 * words - 1)).astype(np.int64), minlength=64 * words) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
+def fold(sign: np.ndarray, words: int) -> np.ndarray:
+    """The signature with fewer hash classes, ``words`` being a power of two."""
+    while len(sign) > words:
+        sign = sign[:len(sign) // 2] ^ sign[len(sign) // 2:]
+    return sign
+
+
 @lru_cache(maxsize=None)
 def _left_out(n: int, missing: int) -> np.ndarray:
     return np.array(list(combinations(range(n), missing)), int).reshape(comb(n, missing), missing)
@@ -173,17 +188,18 @@ def _sets(texts: DataFrame, n: int, percent: int) -> DataFrame:
                 sizes.append(size)
                 marks.append((int(codes.sum(dtype=np.uint64).view(np.int64)),
                               int(ts.mix(codes).sum(dtype=np.uint64).view(np.int64))))
-                odd = np.bincount(codes & np.uint64(64 * SIGNATURE_WORDS - 1), minlength=64 * SIGNATURE_WORDS) & 1
-                signs.append(np.packbits(odd.astype(bool)).view(np.int64))
+                signs.append(parity_signature(codes))
                 keys.append(own)
                 places.append(at)
             yield pa.record_batch({
                 "doc_id": part.rows.column("doc_id"), "n": pa.array(sizes, pa.int32()),
                 "f1": pa.array([m[0] for m in marks], pa.int64()), "f2": pa.array([m[1] for m in marks], pa.int64()),
-                "sign": pa.array(signs, pa.list_(pa.int64())), "keys": pa.array(keys, pa.list_(pa.int64())), "places": pa.array(places, pa.list_(pa.int32()))})
+                "full": pa.array(signs, pa.list_(pa.int64())),
+                "sign": pa.array([fold(s, SIGNATURE_WORDS) for s in signs], pa.list_(pa.int64())), "keys": pa.array(keys, pa.list_(pa.int64())), "places": pa.array(places, pa.list_(pa.int32()))})
 
     return texts.mapInArrow(
-        describe, "doc_id long, n int, f1 long, f2 long, sign array<long>, keys array<long>, places array<int>")
+        describe, "doc_id long, n int, f1 long, f2 long, full array<long>, "
+        "sign array<long>, keys array<long>, places array<int>")
 
 
 _MET = "kind string, key long, a long, b long, n int, place int"
@@ -256,7 +272,7 @@ def _second_scan(percent: int):
             names, inverse, sizes = np.unique(group, return_inverse=True, return_counts=True)
             if len(names) == 1:
                 continue
-            signs, found = np.stack(signs), []
+            signs, found = np.stack(signs).view(np.uint64), []
             for i in np.flatnonzero(inverse != np.argmax(sizes)):
                 near = np.flatnonzero((group != group[i]) & _possible(n[i], place[i], n, place, percent))
                 apart = np.bitwise_count(signs[near] ^ signs[i]).sum(axis=1, dtype=int)
@@ -271,9 +287,20 @@ def _second_scan(percent: int):
 
 def _alike(pairs: DataFrame, signs: DataFrame, percent: int) -> DataFrame:
     """The pairs whose parity signatures don't rule out a link."""
-    both = (pairs.join(signs.toDF("a", "n_a", "sign_a"), "a").join(signs.toDF("b", "n_b", "sign_b"), "b"))
-    apart = sum(F.bit_count(F.col("sign_a")[i].bitwiseXOR(F.col("sign_b")[i])) for i in range(SIGNATURE_WORDS))
-    return both.where(apart * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)).select("a", "b").distinct()
+    both = pairs.join(signs.toDF("a", "n_a", "sign_a"), "a").join(signs.toDF("b", "n_b", "sign_b"), "b")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            apart = []
+            for x, y in zip(batch.column("sign_a"), batch.column("sign_b")):
+                x, y = x.values.to_numpy(), y.values.to_numpy()
+                size = min(len(x), len(y))
+                apart.append(int(np.bitwise_count((fold(x, size) ^ fold(y, size)).view(np.uint64)).sum(dtype=int)))
+            sizes = batch.column("n_a").to_numpy().astype(int) + batch.column("n_b").to_numpy()
+            possible = np.array(apart, int) * (100 + percent) <= sizes * (100 - percent)
+            yield batch.select(["a", "b"]).filter(pa.array(possible))
+
+    return both.select("a", "b", "n_a", "n_b", "sign_a", "sign_b").mapInArrow(compare, "a long, b long").distinct()
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
@@ -314,7 +341,7 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col
 
     sets = stored(_sets(texts, n, percent), "sets")
     distinct = stored(sets.where("n > 0 and doc_id is not null").groupBy("f1", "f2", "n").agg(
-        F.min("doc_id").alias("set_id"), F.first("sign").alias("sign"), F.first("keys").alias("keys"), F.first("places").alias("places")), "distinct")
+        F.min("doc_id").alias("set_id"), F.first("sign").alias("sign"), F.first("full").alias("full"), F.first("keys").alias("keys"), F.first("places").alias("places")), "distinct")
 
     entries = distinct.select("set_id", "n", F.explode(F.arrays_zip("keys", "places")).alias("e")).select(
         F.col("e.keys").alias("key"), "set_id", "n", F.col("e.places").alias("place"))
@@ -328,16 +355,17 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80, id_col
                    "set_id", "n", "place"))
     met = stored(entries.repartition("key").mapInArrow(_first_scan(percent), _MET), "met")
 
-    signs = distinct.select("set_id", "n", "sign")
+    signs = distinct.select("set_id", "n", "full")
     pairs = met.where("kind = 'pair'").select("a", "b").distinct()
     alike = stored(_alike(pairs, signs, percent), "alike")
     links = stored(met.where("kind = 'link'").select("a", "b").unionByName(
         _verified(alike, texts, n, percent)).distinct(), "links")
     groups = _components(links)
     rest = (met.where("kind = 'rest'").join(groups.withColumnRenamed("id", "a"), "a", "left")
-            .join(signs.select(F.col("set_id").alias("a"), "sign"), "a")
+            .join(distinct.select(F.col("set_id").alias("a"), "sign"), "a")
             .select("key", "a", "n", "place", F.coalesce("component", "a").alias("component"), "sign"))
-    more = stored(rest.repartition("key").mapInArrow(_second_scan(percent), "a long, b long").distinct(), "across")
+    across = rest.repartition("key").mapInArrow(_second_scan(percent), "a long, b long").distinct()
+    more = stored(_alike(across, signs, percent), "across")
     found = stored(_verified(more, texts, n, percent), "more")
     if not found.isEmpty():
         groups = _components(links.unionByName(found))

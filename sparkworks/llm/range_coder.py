@@ -111,7 +111,7 @@ def encode_ids(ids: np.ndarray) -> bytes:
     table[:len(ids)] = ids
     table = np.ascontiguousarray(table.reshape(blocks, BLOCK_IDS).T)
     steps = min(BLOCK_IDS, len(ids))
-    starts, sizes = np.zeros((steps, blocks), np.uint64), np.zeros((steps, blocks), np.uint64)
+    starts, sizes = np.zeros((steps, blocks), np.uint32), np.zeros((steps, blocks), np.uint32)
     model = _Model(blocks)
     for i in range(steps):
         starts[i], sizes[i] = model.interval(table[i])
@@ -119,7 +119,7 @@ def encode_ids(ids: np.ndarray) -> bytes:
     state = np.full(blocks, _FLOOR)
     words, written = np.zeros((steps, blocks), np.uint32), np.zeros((steps, blocks), bool)
     for i in range(steps - 1, -1, -1):
-        size = sizes[i]
+        size = sizes[i].astype(np.uint64)
         full = state >= size << np.uint64(63 - _TOTAL_BITS)
         words[i], written[i] = state & np.uint64(0xFFFFFFFF), full
         state = np.where(full, state >> np.uint64(32), state)

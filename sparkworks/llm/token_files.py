@@ -1,7 +1,7 @@
 """Token ids of a corpus in compressed, checksummed files.
 
 Documents are range-partitioned and sorted by id, tokenized, and coded by
-``range_coder`` in files of a few million ids.  The files lie in a Parquet
+``range_coder`` in files of about a million ids.  The files lie in a Parquet
 folder, one per row beside the ids and lengths of its documents, so Spark's
 commit protocol covers lost tasks and any storage that Spark reaches will do.
 
@@ -27,9 +27,9 @@ from sparkworks.llm import textscan as ts
 from sparkworks.llm.range_coder import decode_ids, encode_ids
 
 #: Ids after which a file is closed; a longer document makes a longer file.
-FILE_IDS = 2_500_000
+FILE_IDS = 1_200_000
 #: Words whose ids a worker remembers.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 250_000
 #: Most files whose offsets are sent to all tasks; more are joined by a shuffle.
 BROADCAST_FILES = 1_000_000
 
@@ -93,7 +93,7 @@ def write_token_ids(docs: DataFrame, definition: str, end_id: int, path: str, id
                 "lengths": pa.array([np.concatenate(lengths_of)], pa.list_(pa.int32())),
                 "data": pa.array([encode_ids(np.concatenate(ids_of))], pa.binary())})
 
-        for part in ts.text_slices(batches):
+        for part in ts.text_slices(batches, max_bytes=ts.SLICE_BYTES // 4):
             ids, lengths = _tokenizers[name].encode(part)
             docs_of.append(part.rows.column("doc_id").to_pylist())
             lengths_of.append(lengths)
