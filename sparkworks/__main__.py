@@ -5,15 +5,17 @@
 ``DATA_DIR`` is the folder of input tables (for stream jobs, the folder the
 sentence files arrive in).  With ``--out`` the result is written as Parquet;
 otherwise the first rows are printed.  Options are passed to the job as
-keyword arguments; integers are converted.
+keyword arguments of their annotated types; lists are comma-separated.  Under
+``spark-submit`` the submitted master and settings hold.
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from sparkworks.plans import cells, links, ml, streams, text
 from sparkworks.session import build_session
@@ -36,11 +38,19 @@ def jobs() -> dict[str, object]:
     return found
 
 
-def _value(raw: str):
-    try:
-        return int(raw)
-    except ValueError:
-        return raw
+def parse_option(raw: str, kind: str) -> object:
+    """An option's text as the annotated type; lists are comma-separated."""
+    number = int if "int" in kind else float if "float" in kind else str
+    if any(name in kind for name in ("Iterable", "Sequence", "list", "tuple")):
+        return [number(item) for item in raw.split(",")]
+    return number(raw)
+
+
+def _session() -> SparkSession:
+    """The session as submitted (master and settings kept), or a local one."""
+    if "PYSPARK_GATEWAY_PORT" in os.environ:
+        return SparkSession.builder.getOrCreate()
+    return build_session()
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -51,8 +61,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
     parser.add_argument("--opt", action="append", default=[], metavar="KEY=VALUE")
     args = parser.parse_args(argv)
-    options = {k: _value(v) for k, v in (o.split("=", 1) for o in args.opt)}
-    spark = build_session()
+    parameters = inspect.signature(jobs()[args.job]).parameters
+    options = {k: parse_option(v, str(parameters[k].annotation) if k in parameters else "")
+               for k, v in (o.split("=", 1) for o in args.opt)}
+    spark = _session()
     result = jobs()[args.job](spark, args.data_dir, **options)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

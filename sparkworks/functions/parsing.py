@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from sparkworks.functions.text import strip_control
 
 # A page id: ASCII digits only (leading zeros allowed), at most 64-bit signed.
-ASCII_INTEGER_PATTERN = r"^[0-9]+$"
+ASCII_INTEGER_PATTERN = r"^[0-9]+\z"
 
 # A finite decimal number: optional sign, digits with an optional point and
 # fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def ascii_bigint(piece: Column) -> Column:
@@ -35,4 +35,4 @@ def finite_double(field: Column) -> Column:
 
 def split_fields(text: Column) -> Column:
     """Comma-separated fields with trailing empty fields removed."""
-    return F.split(F.regexp_replace(text, ",+$", ""), ",")
+    return F.split(F.regexp_replace(text, r",+\z", ""), ",")

@@ -25,7 +25,7 @@ SENTENCE_SPLIT_PATTERN = r"""[ \t\n\x0B\f\r0-9~`!@#$%^&*()+=_:;'",.<>?/\\\[\]{}]
 ASCII_WHITESPACE_PATTERN = r"[ \t\n\x0B\f\r]+"
 
 # Characters up to U+0020, the set a Java-style trim removes.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 _VISIBLE_CHAR = r"[^\x00-\x20]"
 
 # The built-in English stop list of the batch word jobs, 127 words, in order.

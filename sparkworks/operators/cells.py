@@ -101,7 +101,7 @@ class CellStore:
     def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = buckets
+        self.buckets = self._stored_buckets(buckets)
 
     # -- layout ---------------------------------------------------------------
     @property
@@ -122,6 +122,13 @@ class CellStore:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(conf).exists(p)
 
+    def _stored_buckets(self, wanted: int) -> int:
+        """The store's bucket count, fixed when it is created: cells are placed by it."""
+        path = f"{self.root}/layout"
+        if not self._exists(path):
+            self.spark.range(1).select(F.lit(wanted).alias("buckets")).write.parquet(path)
+        return self.spark.read.schema("buckets int").parquet(path).first().buckets
+
     def _read(self, path: str, schema: T.StructType) -> DataFrame:
         if self._exists(path):
             return self.spark.read.schema(schema).parquet(path)

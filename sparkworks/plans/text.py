@@ -39,7 +39,8 @@ def _titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def _pattern(delimiters: str | None) -> str:
     if delimiters is None or delimiters == TITLE_DELIMITERS:
         return TITLE_SPLIT_PATTERN
-    return delimiter_pattern(delimiters)
+    # Line ends and tabs always split: they can't stand in a word of a text output.
+    return delimiter_pattern(delimiters + "\t\r\n")
 
 
 def title_word_counts(spark: SparkSession, data_dir: str, delimiters: str | None = None,

@@ -20,7 +20,7 @@ BLANK, NO_COLON, BAD_SOURCE, BAD_TARGET, VALID = (
     "blank", "no_colon", "bad_source", "bad_target", "valid")
 LINE_KINDS = (BLANK, NO_COLON, BAD_SOURCE, BAD_TARGET, VALID)
 
-_EDGE_WHITESPACE = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$"
+_EDGE_WHITESPACE = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+\z"
 
 
 def _pieces(text: Column) -> Column:

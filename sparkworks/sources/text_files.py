@@ -30,11 +30,12 @@ def read_list(spark: SparkSession, path: str, col: str = "value") -> DataFrame:
 def read_delimiters(spark: SparkSession, path: str) -> str:
     """Every character of a delimiter file, plus newline, as one string.
 
-    The file is read whole (``wholetext``); a delimiter file is a handful of
-    characters, so Spark's driver may hold it.
+    ``path`` may be a folder of any number of files.  Only distinct characters
+    reach Spark's driver.
     """
-    rows = spark.read.text(path, wholetext=True).limit(1000).collect()
-    return "".join(r.value for r in rows) + "\n"
+    characters = spark.read.text(path, wholetext=True).select(
+        F.explode(F.split("value", "")).alias("c")).where("c != ''").distinct()
+    return "".join(sorted(r.c for r in characters.collect())) + "\n"
 
 
 def split_key_value(line: Column) -> tuple[Column, Column]:

@@ -120,3 +120,14 @@ def test_row_maps_give_empty_maps(store):
            for r in store.row_maps().collect()}
     assert got[("emp", "row1")] == ({"name": "raju", "city": "hyderabad"},
                                     {"designation": "manager", "salary": "50000"})
+
+
+def test_reopened_store_keeps_its_buckets(spark, store):
+    again = CellStore(spark, store.root, buckets=9)
+    assert again.buckets == 4
+    before = again.get("emp", ["row1"], ["personal:name"]).collect()
+    assert len(before) == 1 and before[0][1] is not None
+    again.put(puts_df(spark, "emp", [("row1", "personal", "name", "renamed")], start=900, ts=9000))
+    live = again.scan_cells("emp", ["personal:name"]).where("row_key = 'row1'").collect()
+    assert len(live) == 1
+    assert again.get("emp", ["row1"], ["personal:name"]).collect()[0][1] == "renamed"
