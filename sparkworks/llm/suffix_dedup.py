@@ -64,7 +64,7 @@ class SuffixIndex:
 def _repeated_strings(length: int):
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, docs, places = SuffixIndex(), [], []
-        for part in ts.text_slices(batches, "codes", ts.SLICE_BYTES // 2):
+        for part in ts.text_slices(batches, "codes"):
             sums = ts.prefix_sums(ts.BYTE_CODES[part.data])
             row = np.repeat(np.arange(part.rows.num_rows), np.diff(part.bounds))
             first = np.flatnonzero(np.arange(len(row)) + length <= part.bounds[row + 1])

@@ -2,8 +2,8 @@
 
 Texts of a record batch are read as one byte array.  Words and windows of
 words get 64-bit rolling hashes from prefix sums, so a batch costs a handful of
-numpy passes and no Python object per word.  Batches are cut into slices of a
-few megabytes, which bounds a task's memory; a longer text is a slice of its own.
+numpy passes and no Python object per word.  Batches are cut into slices of
+about a megabyte, which bounds a task's memory; a longer text is a slice of its own.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)

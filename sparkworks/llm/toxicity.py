@@ -34,6 +34,8 @@ FEATURE_BITS = 22
 LEAST_EVIDENCE = 30.0
 FOLDS = 3
 _PREFIXES = (4, 5)
+#: Features tested at once, which bounds the memory of the test.
+_PIECE = 1 << 18
 
 
 class LinearModel(NamedTuple):
@@ -81,13 +83,20 @@ def _evidence(rows: np.ndarray, features: np.ndarray, labels: np.ndarray) -> np.
     n, positive = len(labels), labels.sum()
     seen = np.bincount(features, minlength=1 << FEATURE_BITS)
     both = np.bincount(features, labels[rows], minlength=1 << FEATURE_BITS)
+    return np.concatenate([at + np.flatnonzero(
+        _likelihood_ratio(seen[at:at + _PIECE], both[at:at + _PIECE], positive, n) >= LEAST_EVIDENCE)
+        for at in range(0, len(seen), _PIECE)])
+
+
+def _likelihood_ratio(seen: np.ndarray, both: np.ndarray, positive: float, n: int) -> np.ndarray:
+    """The statistic of each feature from the rows with it, and the positive ones among them."""
     total = np.zeros(len(seen))
     for observed, row_sum, column_sum in (
             (both, seen, positive), (seen - both, seen, n - positive),
             (positive - both, n - seen, positive), (n - positive - seen + both, n - seen, n - positive)):
         expected = np.maximum(row_sum * (column_sum / n), 1e-9)
         total += 2 * observed * np.log(np.maximum(observed, 1e-9) / expected)
-    return np.flatnonzero(total >= LEAST_EVIDENCE)
+    return total
 
 
 def fit_linear(rows: np.ndarray, features: np.ndarray, labels: np.ndarray, earlier: np.ndarray,
