@@ -3,11 +3,11 @@
 Ids are coded in blocks that start from a fresh model.  Before each id the
 model predicts three ids: the one that last followed the two ids before it
 (order 2), the one that last followed the id before it (order 1), and the most
-frequent one so far (order 0).  Their shares grow with their recent hits, and
-are mixed with a fixed distribution in which smaller ids are likelier, as in
-vocabularies built by merging frequent pairs.  An id costs the negative
-logarithm of its mixed probability (range variant of asymmetric numeral
-systems, 32-bit words).
+frequent one so far (order 0).  Each gets a share as large as it was lately the
+first to be right.  The rest of the range is left to a fixed distribution in
+which smaller ids are likelier, as in vocabularies built by merging frequent
+pairs.  An id costs the negative logarithm of its share (range variant of
+asymmetric numeral systems, 32-bit words).
 
 All blocks of a batch advance in step, so each operation handles one id of
 every block at once.
@@ -27,7 +27,9 @@ BLOCK_IDS = 1024
 MAX_ID = (1 << 16) - 1
 
 _TOTAL_BITS, _BASE_BITS = 24, 20
-_SHARES = 1 << (_TOTAL_BITS - _BASE_BITS)
+_TOTAL, _HIT_BITS = 1 << _TOTAL_BITS, 16
+#: What all three hit rates may add up to, out of 2^16; the rest keeps every other id possible.
+_MOST_HITS = 60_000
 _FLOOR = np.uint64(1 << 31)
 _SLOTS_2, _SLOTS_1 = 1024, 512
 _HEADER = np.dtype([("crc", "<u4"), ("state", "<u8"), ("words", "<u4")])
@@ -38,7 +40,7 @@ def _base_table() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     size = 1 + np.floor(weight / weight.sum() * ((1 << _BASE_BITS) - MAX_ID - 1)).astype(np.int64)
     size[0] += (1 << _BASE_BITS) - size.sum()
     start = np.cumsum(size) - size
-    return size.astype(np.int32), start.astype(np.int32), np.repeat(np.arange(MAX_ID + 1, dtype=np.int32), size)
+    return size.astype(np.int32), start.astype(np.int32), np.repeat(np.arange(MAX_ID + 1, dtype=np.uint16), size)
 
 
 _SIZE, _START, _ID_AT = _base_table()
@@ -52,53 +54,56 @@ class _Model:
     """Predictions and their shares for the next id of each block."""
 
     def __init__(self, blocks: int):
-        self.row = np.arange(blocks)
+        row = np.arange(blocks)
+        self.row_2, self.row_1 = row * _SLOTS_2, row * _SLOTS_1
         self.after_two = np.zeros(blocks * _SLOTS_2, np.uint16)
         self.after_one = np.zeros(blocks * _SLOTS_1, np.uint16)
-        self.common, self.count = np.zeros(blocks, np.int32), np.zeros(blocks, np.int32)
-        self.last, self.before = np.zeros(blocks, np.int32), np.zeros(blocks, np.int32)
-        self.hits = np.full((3, blocks), 1 << 12, np.int32)
+        self.common, self.count = np.zeros(blocks, np.uint16), np.zeros(blocks, np.int32)
+        self.last, self.before = np.zeros(blocks, np.int64), np.zeros(blocks, np.int64)
+        self.hits = np.full((3, blocks), 1 << 11, np.int32)
         self.predict()
 
     def predict(self) -> None:
-        self.slot_2 = self.row * _SLOTS_2 + ((self.last * 10007 + self.before * 3079) >> 3) % _SLOTS_2
-        self.slot_1 = self.row * _SLOTS_1 + self.last % _SLOTS_1
-        self.ids = np.stack([self.common, self.after_one[self.slot_1], self.after_two[self.slot_2]]).astype(np.int32)
-        h0, h1, h2 = self.hits
-        self.scale = np.maximum(_SHARES - (np.maximum(np.maximum(h0, h1), h2) * _SHARES >> 16), 1)
-        total = (_SHARES - self.scale) << _BASE_BITS
-        unit = total.astype(np.float32) / (h0 + h1 + h2).astype(np.float32)
-        b1, b2 = (unit * h1 * np.float32(0.999)).astype(np.int32), (unit * h2 * np.float32(0.999)).astype(np.int32)
-        self.extra = np.stack([total - b1 - b2, b1, b2])
-
-    def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start and size of the ids' shares of the whole."""
-        start, size = _START[ids] * self.scale, _SIZE[ids] * self.scale
-        for predicted, extra in zip(self.ids, self.extra):
-            start += extra * (predicted < ids)
-            size += extra * (predicted == ids)
+        """Set the three predictions and the ends of their shares, order 2 first."""
+        self.slot_2 = self.row_2 + (self.last * 5 + self.before * 387 & _SLOTS_2 - 1)
+        self.slot_1 = self.row_1 + (self.last & _SLOTS_1 - 1)
+        self.ids = self.after_two.take(self.slot_2), self.after_one.take(self.slot_1), self.common
+        share = self.hits + 1 << _TOTAL_BITS - _HIT_BITS
+        first, second = share[0], share[0] + share[1]
+        self.scale = _TOTAL - second - share[2] >> _BASE_BITS
+        self.ends = first, second, _TOTAL - (self.scale << _BASE_BITS)
+
+    def interval(self, ids: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and size of the ids' shares, given which prediction is right."""
+        first, second, third = self.ends
+        place = ids.astype(np.intp)
+        start, size = third + _START.take(place) * self.scale, _SIZE.take(place) * self.scale
+        for hit, low, high in zip(right, (0, first, second), self.ends):
+            np.copyto(start, low, where=hit)
+            np.copyto(size, high - low, where=hit)
         return start, size
 
-    def find(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ids in whose shares ``at`` lies, with start and size."""
-        below, found = np.zeros(len(at), np.int32), np.full(len(at), -1, np.int32)
-        for predicted, extra in zip(self.ids, self.extra):
-            start, size = self.interval(predicted)
-            below += extra * (at >= start + size)
-            found = np.where((at >= start) & (at < start + size), predicted, found)
-        other = _ID_AT[np.minimum((at - below) // self.scale, (1 << _BASE_BITS) - 1)]
-        found = np.where(found >= 0, found, other)
-        return found, *self.interval(found)
-
-    def learn(self, ids: np.ndarray) -> None:
-        self.hits += ((self.ids == ids) * np.int32((1 << 16) - 64) - self.hits >> 5) + 1
+    def right(self, ids: np.ndarray) -> np.ndarray:
+        """For each prediction whether it is the first one to name the id."""
+        two, one, zero = (predicted == ids for predicted in self.ids)
+        return np.stack([two, one > two, zero > (one | two)])
+
+    def find(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids in whose shares ``at`` lies, and which prediction is right."""
+        two, one, zero = (at < end for end in self.ends)
+        ids = _ID_AT.take((np.maximum(at - self.ends[2], 0) // self.scale).astype(np.intp))
+        for hit, predicted in zip((zero, one, two), self.ids[::-1]):
+            np.copyto(ids, predicted, where=hit)
+        return ids, np.stack([two, one > two, zero > one])
+
+    def learn(self, ids: np.ndarray, right: np.ndarray) -> None:
+        self.hits += right * np.int32(_MOST_HITS) - self.hits >> 5
         self.after_two[self.slot_2] = ids
         self.after_one[self.slot_1] = ids
-        self.count += np.where(ids == self.common, 1, -1)
-        fresh = self.count < 0
-        self.common = np.where(fresh, ids, self.common)
-        self.count[fresh] = 1
-        self.before, self.last = self.last, ids
+        self.count += 2 * (ids == self.common) - 1
+        np.copyto(self.common, ids, where=self.count < 0)
+        np.abs(self.count, out=self.count)
+        self.before, self.last = self.last, ids.astype(np.int64)
         self.predict()
 
 
@@ -107,15 +112,16 @@ def encode_ids(ids: np.ndarray) -> bytes:
     if len(ids) and int(ids.max()) > MAX_ID:
         raise ValueError(f"token ids above {MAX_ID} don't fit this format")
     blocks = -(-len(ids) // BLOCK_IDS)
-    table = np.zeros(blocks * BLOCK_IDS, np.int32)
+    table = np.zeros(blocks * BLOCK_IDS, np.uint16)
     table[:len(ids)] = ids
     table = np.ascontiguousarray(table.reshape(blocks, BLOCK_IDS).T)
     steps = min(BLOCK_IDS, len(ids))
     starts, sizes = np.zeros((steps, blocks), np.uint32), np.zeros((steps, blocks), np.uint32)
     model = _Model(blocks)
     for i in range(steps):
-        starts[i], sizes[i] = model.interval(table[i])
-        model.learn(table[i])
+        right = model.right(table[i])
+        starts[i], sizes[i] = model.interval(table[i], right)
+        model.learn(table[i], right)
     state = np.full(blocks, _FLOOR)
     words, written = np.zeros((steps, blocks), np.uint32), np.zeros((steps, blocks), bool)
     for i in range(steps - 1, -1, -1):
@@ -146,13 +152,14 @@ def decode_ids(data: bytes) -> np.ndarray:
     model = _Model(blocks)
     for i in range(steps):
         slot = state & np.uint64((1 << _TOTAL_BITS) - 1)
-        ids, start, size = model.find(slot.astype(np.int32))
+        ids, right = model.find(slot.astype(np.int32))
+        start, size = model.interval(ids, right)
         state = size.astype(np.uint64) * (state >> np.uint64(_TOTAL_BITS)) + slot - start.astype(np.uint64)
         short = state < _FLOOR
         state = np.where(short, (state << np.uint64(32)) | words[np.minimum(at, len(words) - 1)], state)
         at += short
         table[i] = ids
-        model.learn(ids)
+        model.learn(ids, right)
     found = np.ascontiguousarray(table.T).reshape(-1)[:n]
     for i in range(blocks):
         if zlib.crc32(found[i * BLOCK_IDS:(i + 1) * BLOCK_IDS].astype("<u4")) != header["crc"][i]:

@@ -13,7 +13,9 @@ null id come first; the order of equal ids is undefined.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +30,8 @@ from sparkworks.llm.range_coder import decode_ids, encode_ids
 
 #: Ids after which a file is closed; a longer document makes a longer file.
 FILE_IDS = 1_200_000
-#: Words whose ids a worker remembers.
-CACHED_WORDS = 250_000
+#: Words whose ids a worker remembers, at about 30 bytes each.
+CACHED_WORDS = 1_000_000
 #: Most files whose offsets are sent to all tasks; more are joined by a shuffle.
 BROADCAST_FILES = 1_000_000
 
@@ -37,33 +39,51 @@ _SCHEMA = "shard int, file int, doc_ids array<long>, lengths array<int>, data bi
 
 
 class WordTokenizer:
-    """Token ids of slices of texts, each distinct word tokenized once."""
+    """Token ids of slices of texts, each distinct word tokenized once.
+
+    The ids of all known words lie in one array.  ``codes`` holds the words'
+    hashes in order, ``places`` the number of each word, and word i has the ids
+    from ``bounds[i]`` to ``bounds[i + 1]``.  Word 0 is the end of a document.
+    """
 
     def __init__(self, definition: str, end_id: int):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.end = np.array([end_id], np.uint16).tobytes()
-        self.known: dict[int, bytes] = {}
+        self.end = np.array([end_id], np.uint16)
+        self.forget()
+
+    def forget(self) -> None:
+        self.codes, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.bounds, self.ids = np.array([0, 1]), self.end
+
+    def learn(self, codes: np.ndarray, texts: list[str]) -> None:
+        """Tokenize new words, given with their hashes in ascending order."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        at = np.searchsorted(self.codes, codes)
+        self.codes = np.insert(self.codes, at, codes)
+        self.places = np.insert(self.places, at, np.arange(len(found)) + len(self.bounds) - 1)
+        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(sizes)])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint16, sizes.sum())])
 
     def encode(self, part: ts.Slice) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all rows, each with the end id, and the number of ids of each row."""
         words = ts.split_words(part.data, part.bounds, ts.NOT_BLANK, fold=False)
         codes, first, which = np.unique(words.codes, return_index=True, return_inverse=True)
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        names = codes.tolist()
-        new = [i for i, c in enumerate(names) if c not in self.known]
-        texts = [part.data[a:b].tobytes().decode() for a, b in
-                 zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist())] if new else []
-        for i, found in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            self.known[names[i]] = np.array(found.ids, np.uint16).tobytes()
-        pieces = [self.known[c] for c in names] + [self.end]
-        size = np.array([len(p) for p in pieces]) // 2
-        flat = np.frombuffer(b"".join(pieces), np.uint16)
-        order = np.insert(which, words.bounds[1:], len(names))
-        lengths = size[order]
+        if len(self.codes) > CACHED_WORDS:
+            self.forget()
+        at = np.searchsorted(self.codes, codes)
+        new = np.append(self.codes, np.uint64(0))[at] != codes
+        new |= at == len(self.codes)
+        if new.any():
+            content, spots = part.data.tobytes(), first[new]
+            self.learn(codes[new], [content[a:b].decode() for a, b in
+                                    zip(words.starts[spots].tolist(), words.ends[spots].tolist())])
+        place = self.places[np.searchsorted(self.codes, codes)]
+        order = np.insert(place[which], words.bounds[1:], 0)
+        begin = self.bounds[order]
+        lengths = self.bounds[order + 1] - begin
         offsets = np.concatenate([[0], np.cumsum(lengths)])
-        begin = (np.cumsum(size) - size)[order]
-        ids = flat[np.arange(offsets[-1]) + np.repeat(begin - offsets[:-1], lengths)]
+        ids = self.ids[np.arange(offsets[-1]) + np.repeat(begin - offsets[:-1], lengths)]
         return ids, np.diff(offsets[words.bounds + np.arange(len(words.bounds))])
 
 
@@ -81,6 +101,8 @@ def write_token_ids(docs: DataFrame, definition: str, end_id: int, path: str, id
     name = hash((definition, end_id))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark runs one task on each core, so the tokenizer's own threads would only compete.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         if name not in _tokenizers:
             _tokenizers[name] = WordTokenizer(shared.value, end_id)
         shard, files = TaskContext.get().partitionId(), 0
