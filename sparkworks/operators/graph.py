@@ -27,6 +27,21 @@ class NotConvergedError(RuntimeError):
     """An iterative algorithm hit its round cap before reaching a fixed point."""
 
 
+def _partitioned_checkpoint(df: DataFrame, n_parts: int, col: str) -> DataFrame:
+    """Store rows hash-partitioned by a column, in a way that later joins know of.
+
+    A plan under adaptive execution doesn't tell its partitioning, so that is
+    off while the rows are stored.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get("spark.sql.adaptive.enabled")
+    conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return df.repartition(n_parts, col).checkpoint()
+    finally:
+        conf.set("spark.sql.adaptive.enabled", before)
+
+
 def _is_star_forest(pairs: DataFrame) -> bool:
     """True when every (a, b), a > b, is a leaf-to-centre edge of a star.
 
@@ -46,7 +61,8 @@ def _large_star(pairs: DataFrame) -> DataFrame:
     """Link every larger neighbour of u to the smallest vertex of u's neighbourhood."""
     sym = (pairs.select(F.col("a").alias("u"), F.col("b").alias("v"))
            .unionByName(pairs.select(F.col("b").alias("u"), F.col("a").alias("v"))))
-    low = sym.groupBy("u").agg(F.min("v").alias("_min"))
+    # Stored, because adaptive execution splits a hot centre only beside a plain scan.
+    low = sym.groupBy("u").agg(F.min("v").alias("_min")).checkpoint()
     joined = sym.join(low, "u")
     return (joined.where(F.col("v") > F.col("u"))
             .select(F.col("v").alias("a"), F.least("u", "_min").alias("b")).distinct())
@@ -54,7 +70,7 @@ def _large_star(pairs: DataFrame) -> DataFrame:
 
 def _small_star(pairs: DataFrame) -> DataFrame:
     """Link u and its smaller neighbours to the smallest of them."""
-    low = pairs.groupBy("a").agg(F.min("b").alias("_m"))
+    low = pairs.groupBy("a").agg(F.min("b").alias("_m")).checkpoint()
     joined = pairs.join(low, "a")
     return (joined.select(F.when(F.col("b") == F.col("_m"), F.col("a")).otherwise(F.col("b"))
                           .alias("a"), F.col("_m").alias("b")).distinct())
@@ -74,7 +90,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame,
     for _ in range(max_rounds):
         if _is_star_forest(pairs):
             break
-        pairs = _small_star(_large_star(pairs)).checkpoint(eager=True)
+        pairs = _small_star(_large_star(pairs).checkpoint()).checkpoint()
     else:
         if not _is_star_forest(pairs):
             raise NotConvergedError(
@@ -86,24 +102,26 @@ def connected_components(vertices: DataFrame, edges: DataFrame,
 
 def shortest_paths(vertices: DataFrame, edges: DataFrame, source: int,
                    unreachable: int | None = None, max_rounds: int | None = None,
-                   collapse_every: int = 8) -> DataFrame:
+                   collapse_every: int = 8, within: int | None = None) -> DataFrame:
     """Fewest directed hops from ``source`` to every vertex: (id, distance).
 
     Unreachable vertices get NULL, or ``unreachable`` when given (for example
     :data:`UNREACHABLE`).  A source that is not a vertex reaches nothing.
+    ``within`` ends the search after so many hops; vertices farther away then
+    count as unreachable.
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Hash-partitioned by src once; each round's join then shuffles only the frontier.
-    adjacency = (edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
-                 .repartition(n_parts, "src").checkpoint(eager=True))
+    adjacency = _partitioned_checkpoint(
+        edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct(), n_parts, "src")
     known = vertices.where(F.col("id") == F.lit(source)).limit(1).count() > 0
     if known:
         frontier = spark.createDataFrame([(int(source), 0)], "id bigint, distance bigint")
         reached = frontier
         size, distance = 1, 0
-        while size:
+        while size and (within is None or distance < within):
             if max_rounds is not None and distance >= max_rounds:
                 raise NotConvergedError(f"search did not finish in {max_rounds} rounds")
             side = F.broadcast(frontier) if size <= DEFAULT_BROADCAST_ROWS else frontier

@@ -49,11 +49,10 @@ def league_members(league: DataFrame, col: str = "page_id") -> DataFrame:
 def league_in_link_counts(edges: DataFrame, members: DataFrame) -> DataFrame:
     """In-link counts of league members that have any: (id, count).
 
-    The member list is applied to the edges before counting, so only league
-    targets are shuffled; it is broadcast after a size check.
+    Edges are counted first, so a page linked from everywhere enters the join
+    as one row, however large the league is.
     """
-    side = bounded_broadcast(members.select(F.col("id").alias("dst")))
-    return in_link_counts(edges.join(side, "dst", "left_semi"))
+    return in_link_counts(edges).join(members.select("id"), "id", "left_semi")
 
 
 def league_rank(counts: DataFrame) -> DataFrame:

@@ -57,6 +57,11 @@ def nearest_centre(features: Column, centres: list[list[float]]) -> tuple[Column
     return best_i.cast("int"), best_d
 
 
+def nearest_distance(features: Column, centres: list[list[float]]) -> Column:
+    """Squared distance to the nearest centre."""
+    return F.array_min(F.array(*[_squared_distance(features, c) for c in centres]))
+
+
 def assign_clusters(points: DataFrame, centres: list[list[float]]) -> DataFrame:
     """Each point with ``cluster`` and ``sq_dist`` to its nearest centre."""
     staged = points.withColumn("_nc", F.struct(*[

@@ -41,13 +41,18 @@ def heavy_hitters(tokens: DataFrame, phi: float = 0.001, col: str = "word",
     sketch error is far below ``phi / 4`` of the tokens.  The second pass
     counts the candidates exactly, so ``est_count`` is the true count.  Should
     the candidate list be full with estimates near the threshold, every word
-    is counted exactly instead, so no heavy word can be missed.
+    is counted exactly instead, so no heavy word can be missed.  So it is for a
+    ``phi`` that would need a sketch of more than a million items.
     """
     if not 0 < phi < 1:
         raise ValueError("phi must lie strictly between 0 and 1")
-    candidates_n = min(_MAX_SKETCH_ITEMS, math.ceil(2 / phi))
-    items = min(_MAX_SKETCH_ITEMS, sketch_items or max(DEFAULT_SKETCH_ITEMS, 8 * candidates_n))
+    candidates_n = math.ceil(2 / phi)
+    items = max(sketch_items or DEFAULT_SKETCH_ITEMS, 8 * candidates_n)
     words = tokens.select(F.col(col).alias("word")).where(F.col("word").isNotNull())
+    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("est_count"))
+    if items > _MAX_SKETCH_ITEMS:
+        least = phi * (counts.agg(F.sum("est_count")).first()[0] or 0)
+        return counts.where(F.col("est_count") >= F.lit(least))
     sketch = words.agg(
         F.count(F.lit(1)).alias("total"),
         F.expr(f"approx_top_k(word, {candidates_n}, {items})").alias("top"))
@@ -60,8 +65,7 @@ def heavy_hitters(tokens: DataFrame, phi: float = 0.001, col: str = "word",
     if len(top) >= candidates_n and min(r["count"] for r in top) >= threshold / 2:
         # The candidate list may have been cut above the threshold: count
         # every word exactly instead of trusting the cut.
-        exact = words.groupBy("word").agg(F.count(F.lit(1)).alias("est_count"))
-        return exact.where(F.col("est_count") >= F.lit(threshold))
+        return counts.where(F.col("est_count") >= F.lit(threshold))
     # At most ceil(2 / phi) words: a proven bound, so broadcasting is safe.
     candidates = words.sparkSession.createDataFrame([(r["item"],) for r in top], "word string")
     exact = (words.join(F.broadcast(candidates), "word", "left_semi")

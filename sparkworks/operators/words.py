@@ -19,7 +19,7 @@ from sparkworks.functions.text import (
     TITLE_SPLIT_PATTERN,
     title_words,
 )
-from sparkworks.operators.joins import bounded_broadcast
+from sparkworks.session import checkpoint_dir
 
 
 def tokenize(df: DataFrame, text_col: str = "text", keep: Sequence[str] = (),
@@ -39,16 +39,16 @@ def tokenize(df: DataFrame, text_col: str = "text", keep: Sequence[str] = (),
     return df.select(*cols, F.explode(words).alias("word"))
 
 
-def remove_stop_words(tokens: DataFrame, stop_words: DataFrame,
+def remove_stop_words(words: DataFrame, stop_words: DataFrame,
                       col: str = "word", stop_col: str = "word") -> DataFrame:
-    """Drop tokens equal, byte for byte, to an entry of a stop-word table.
+    """Drop rows whose word equals, byte for byte, an entry of a stop-word table.
 
-    Entries are used as typed; repeats act once.  The list is broadcast only
-    after its size is checked.
+    Entries are used as typed; repeats act once.  Pass word counts rather than
+    tokens where that will do: then one row per word enters the join.
     """
     stops = (stop_words.select(F.col(stop_col).alias(col))
              .where(F.col(col).isNotNull()).distinct())
-    return tokens.join(bounded_broadcast(stops), col, "left_anti")
+    return words.join(stops, col, "left_anti")
 
 
 def word_count(tokens: DataFrame, col: str = "word") -> DataFrame:
@@ -101,6 +101,28 @@ def top_count_stats(top: DataFrame, n: int, count_col: str = "count") -> DataFra
         " as (stat, value)")
 
 
+def word_pairs(df: DataFrame, words: Column) -> DataFrame:
+    """Neighbouring words of each row's array: (first_word, second_word, count, lift).
+
+    ``lift`` is how many times more often the pair stands together than its
+    words' frequencies as first and second word would make it by chance.  Pairs
+    are counted before their words' totals are joined, and all sides are
+    stored first, so a word that starts very many pairs can be split.
+    """
+    checkpoint_dir(df.sparkSession)
+    ws = F.col("ws")
+    pair = F.transform(F.sequence(F.lit(0), F.size(ws) - 2), lambda i: F.struct(
+        F.get(ws, i).alias("first_word"), F.get(ws, i + 1).alias("second_word")))
+    pairs = df.select(words.alias("ws")).where(F.size(ws) > 1).select(F.inline(pair))
+    counts = pairs.groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("count")).checkpoint()
+    firsts = counts.groupBy("first_word").agg(F.sum("count").alias("_first")).checkpoint()
+    seconds = counts.groupBy("second_word").agg(F.sum("count").alias("_second")).checkpoint()
+    total = float(firsts.agg(F.sum("_first")).first()[0] or 0)
+    lift = F.col("count") * F.lit(total) / (F.col("_first").cast("double") * F.col("_second"))
+    return (counts.join(firsts, "first_word").join(seconds, "second_word")
+            .select("first_word", "second_word", "count", lift.alias("lift")))
+
+
 def vocabulary(df: DataFrame, words: Column) -> DataFrame:
     """One row: lines, empty_lines, tokens, distinct_words, hapax_words.
 

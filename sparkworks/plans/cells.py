@@ -122,6 +122,28 @@ def cell_store_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.stats(_puts(spark, data_dir))
 
 
+def salary_by_designation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Head count and salary range per designation of the staff table.
+
+    ``people`` have the designation; ``paid`` of them have a salary of digits
+    only that fits 64 bits, and only those enter the salary columns.
+    """
+    cells = loaded_store(spark, data_dir).live_cells().where(
+        (F.col("table_name") == "staff") & (F.col("family") == "professional"))
+
+    def value_of(qualifier: str):
+        return F.max(F.when(F.col("qualifier") == qualifier, F.col("value")))
+
+    people = cells.groupBy("row_key").agg(value_of("designation").alias("designation"),
+                                          value_of("salary").alias("_text"))
+    salary = F.when(F.col("_text").rlike(r"^[0-9]+\z"), F.col("_text").try_cast("bigint"))
+    return (people.where(F.col("designation").isNotNull()).select("designation", salary.alias("_salary"))
+            .groupBy("designation").agg(
+                F.count(F.lit(1)).alias("people"), F.count("_salary").alias("paid"),
+                F.min("_salary").alias("min_salary"), F.max("_salary").alias("max_salary"),
+                F.avg("_salary").alias("mean_salary")))
+
+
 # Reference SQL (DuckDB dialect) over tables registered under their names.
 # Each states what the job of the same name returns; tests compare the two.
 _SQL_STORE = """
@@ -155,6 +177,18 @@ LIST_CELL_TABLES_SQL = f"WITH {_SQL_STORE} SELECT table_name, list_sort(families
 
 INSERT_CELLS_SQL = f"WITH {_SQL_STORE} SELECT * FROM live"
 
+SALARY_BY_DESIGNATION_SQL = f"""
+WITH {_SQL_STORE}, d AS (
+  SELECT row_key, value AS designation FROM live
+  WHERE table_name = 'staff' AND family = 'professional' AND qualifier = 'designation'),
+s AS (
+  SELECT row_key, CASE WHEN regexp_full_match(value, '[0-9]+') THEN TRY_CAST(value AS BIGINT) END AS salary
+  FROM live WHERE table_name = 'staff' AND family = 'professional' AND qualifier = 'salary')
+SELECT designation, count(*) AS people, count(salary) AS paid, min(salary) AS min_salary,
+       max(salary) AS max_salary, avg(salary) AS mean_salary
+FROM d LEFT JOIN s USING (row_key) GROUP BY designation
+"""
+
 MERGE_CELL_UPDATES_SQL = INSERT_CELLS_SQL
 
 QUARANTINE_CELL_PUTS_SQL = f"""

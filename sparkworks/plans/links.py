@@ -14,7 +14,7 @@ from sparkworks.operators import graph, links
 from sparkworks.session import scratch_path
 from sparkworks.sources import links as parse
 from sparkworks.sources.tables import read_table, read_text_table
-from sparkworks.sources.text_files import read_key_values, write_key_values
+from sparkworks.sources.text_files import read_key_values, read_list, write_key_values
 
 
 @dataclass
@@ -113,11 +113,14 @@ def league_in_link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def popularity_league(spark: SparkSession, data_dir: str, league: DataFrame | None = None,
-                      out_dir: str | None = None) -> DataFrame:
+                      out_dir: str | None = None, league_file: str | None = None) -> DataFrame:
     """Rank of each linked league page among the league; written as id<TAB>rank lines.
 
-    ``league`` (a ``page_id`` table) is the job option; it defaults to league_ids.
+    The league is ``league`` (a ``page_id`` table), or a text file with one id
+    per line (``league_file``), or the league_ids table.
     """
+    if league is None and league_file is not None:
+        league = read_list(spark, league_file, "page_id").select(F.trim("page_id").try_cast("bigint").alias("page_id"))
     members = (links.league_members(league) if league is not None
                else _league(spark, data_dir))
     counts = links.league_in_link_counts(link_graph(spark, data_dir).edges, members)
@@ -130,6 +133,11 @@ def popularity_league(spark: SparkSession, data_dir: str, league: DataFrame | No
                      F.col("value").cast("bigint").alias("rank")).orderBy("rank", "id")
 
 
+def popularity_league_large(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The ranking of :func:`popularity_league` for a league that holds most pages of the graph."""
+    return popularity_league(spark, data_dir, read_table(spark, data_dir, "large_league_ids", "page_id"), out_dir)
+
+
 def unlinked_league_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """League pages nothing links to: id, known (heads a valid line)."""
     g = link_graph(spark, data_dir)
@@ -187,7 +195,8 @@ def hop_distance_histogram(spark: SparkSession, data_dir: str, source: int = 1)
 def pages_within_hops(spark: SparkSession, data_dir: str, source: int = 1,
                       k: int = 2) -> DataFrame:
     """Vertices at most k directed hops from ``source``: id, distance."""
-    dist = shortest_paths(spark, data_dir, source)
+    g = link_graph(spark, data_dir)
+    dist = graph.shortest_paths(g.vertices, g.edges.select("src", "dst"), source, within=k)
     return dist.where(F.col("distance") <= F.lit(k))
 
 
@@ -273,6 +282,12 @@ WITH {_SQL_GRAPH}, lc AS (SELECT c.id, c.count FROM in_counts c JOIN league USIN
 SELECT id, (SELECT count(*) FROM lc lc2 WHERE lc2.count < lc.count) AS rank FROM lc
 """
 
+POPULARITY_LEAGUE_LARGE_SQL = f"""
+WITH {_SQL_GRAPH}
+SELECT id, rank() OVER (ORDER BY count) - 1 AS rank FROM in_counts
+WHERE id IN (SELECT page_id FROM large_league_ids)
+"""
+
 UNLINKED_LEAGUE_MEMBERS_SQL = f"""
 WITH {_SQL_GRAPH} SELECT id, EXISTS (SELECT 1 FROM sources s WHERE s.id = league.id) AS known
 FROM league WHERE NOT EXISTS (SELECT 1 FROM edges e WHERE e.dst = league.id)

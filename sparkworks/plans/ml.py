@@ -7,6 +7,8 @@ have width 6; forest rows have width 8.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,8 +46,8 @@ def parse_named_points(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def _fitted_assignment(spark: SparkSession, data_dir: str):
     points = _points(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK_DESER)
-    model = ml.fit_kmeans(points)
-    centres = ml.centres_of(model)
+    centres = ml.centres_of(ml.fit_kmeans(points))
+    points.unpersist()
     return points, centres, ml.assign_clusters(points, centres)
 
 
@@ -78,6 +80,24 @@ def kmeans_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.kmeans_cost(assigned)
 
 
+def kmeans_by_cluster_count(spark: SparkSession, data_dir: str,
+                            counts: Iterable[int] = range(2, 9)) -> DataFrame:
+    """Clusterings of the points for several numbers of clusters: k, points, centres, cost.
+
+    ``cost`` is the sum of squared distances to the nearest centre.  The costs
+    of all clusterings come from one pass over the points.
+    """
+    points = _points(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    n, rows = points.count(), []
+    if n:
+        fitted = {k: ml.centres_of(ml.fit_kmeans(points, k=k)) for k in counts}
+        costs = points.agg(*[F.sum(ml.nearest_distance(F.col("features"), c)).alias(f"k{k}")
+                             for k, c in fitted.items()]).first()
+        rows = [(k, n, c, costs[f"k{k}"]) for k, c in fitted.items()]
+    points.unpersist()
+    return spark.createDataFrame(rows, "k int, points bigint, centres array<array<double>>, cost double")
+
+
 def kmeans_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Names in each cluster (binary order, repeats kept); written as ``(c,[a, b])`` lines.
 

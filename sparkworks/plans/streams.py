@@ -18,9 +18,6 @@ from sparkworks.session import scratch_path
 from sparkworks.sources.tables import read_text_table
 from sparkworks.streaming import words as sw
 
-# Files per micro-batch when a job is not told otherwise.
-DEFAULT_FILES_PER_TRIGGER = 250
-
 
 @dataclass
 class StreamRun:
@@ -36,7 +33,7 @@ class StreamRun:
 
 
 def _lines(spark: SparkSession, folder: str, files_per_trigger: int | None) -> DataFrame:
-    return sw.sentence_stream(spark, folder, files_per_trigger or DEFAULT_FILES_PER_TRIGGER)
+    return sw.sentence_stream(spark, folder, files_per_trigger)
 
 
 def state_partitions(spark: SparkSession) -> int:

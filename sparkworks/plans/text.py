@@ -21,6 +21,7 @@ from sparkworks.operators import sampling, sketches, words
 from sparkworks.session import scratch_path
 from sparkworks.sources.tables import read_table, read_text_table
 from sparkworks.sources.text_files import (
+    distinct_characters,
     read_delimiters,
     read_key_values,
     read_list,
@@ -62,7 +63,7 @@ def title_word_counts(spark: SparkSession, data_dir: str, delimiters: str | None
         spark, data_dir, "stop_words", "word")
     tokens = words.tokenize(_titles(spark, data_dir), pattern=_pattern(delimiters),
                             stop_words=None)
-    return words.word_count(words.remove_stop_words(tokens, stops))
+    return words.remove_stop_words(words.word_count(tokens), stops)
 
 
 def _write_and_reload(spark: SparkSession, df: DataFrame, key: str, value: str,
@@ -75,15 +76,30 @@ def _write_and_reload(spark: SparkSession, df: DataFrame, key: str, value: str,
 
 def title_count(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                 delimiters: str | None = None, stop_words: DataFrame | None = None,
-                delimiter_file: str | None = None) -> DataFrame:
+                delimiter_file: str | None = None, stop_words_file: str | None = None) -> DataFrame:
     """Count title words less the user's stop words; write word<TAB>count lines.
 
     The folder must not exist.  Returns the counts as read back from it.
     """
-    counts = title_word_counts(spark, data_dir, delimiters, stop_words, delimiter_file)
+    counts = title_word_counts(spark, data_dir, delimiters, stop_words, delimiter_file, stop_words_file)
     return _write_and_reload(spark, counts, "word", "count", out_dir, "title_count")
 
 
+def title_count_with_delimiter_file(spark: SparkSession, data_dir: str,
+                                    out_dir: str | None = None) -> DataFrame:
+    """Like :func:`title_count`, split on the characters that the delimiter_file table lists.
+
+    Tabs and line ends always split; the default delimiters don't.
+    """
+    listed = distinct_characters(read_table(spark, data_dir, "delimiter_file", "line"), "line")
+    return title_count(spark, data_dir, out_dir, delimiters=listed)
+
+
+def title_word_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbouring title words with their count and lift: the phrases of the corpus."""
+    return words.word_pairs(_titles(spark, data_dir), title_words(F.col("text")))
+
+
 def reload_word_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the title counts as word<TAB>count text, read the folder back as key and value."""
     path = out_dir or scratch_path(spark, "word_counts")
@@ -94,9 +110,9 @@ def reload_word_counts(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def top_titles(spark: SparkSession, data_dir: str, n: int = 10, out_dir: str | None = None,
                delimiters: str | None = None, stop_words: DataFrame | None = None,
-               delimiter_file: str | None = None) -> DataFrame:
+               delimiter_file: str | None = None, stop_words_file: str | None = None) -> DataFrame:
     """The n greatest (count, word) pairs, ascending; written as word<TAB>count lines."""
-    counts = title_word_counts(spark, data_dir, delimiters, stop_words, delimiter_file)
+    counts = title_word_counts(spark, data_dir, delimiters, stop_words, delimiter_file, stop_words_file)
     top = words.top_ascending(counts, n)
     written = _write_and_reload(spark, top, "word", "count", out_dir, "top_titles",
                                 single_file=True)
@@ -104,9 +120,12 @@ def top_titles(spark: SparkSession, data_dir: str, n: int = 10, out_dir: str | N
 
 
 def top_title_statistics(spark: SparkSession, data_dir: str, n: int = 10,
-                         out_dir: str | None = None) -> DataFrame:
+                         out_dir: str | None = None, delimiters: str | None = None,
+                         stop_words: DataFrame | None = None, delimiter_file: str | None = None,
+                         stop_words_file: str | None = None) -> DataFrame:
     """Mean, Sum, Min, Max and Var of the top-n title counts; written as stat<TAB>value."""
-    top = words.top_ascending(title_word_counts(spark, data_dir), n)
+    counts = title_word_counts(spark, data_dir, delimiters, stop_words, delimiter_file, stop_words_file)
+    top = words.top_ascending(counts, n)
     stats = words.top_count_stats(top, n)
     return _write_and_reload(spark, stats, "stat", "value", out_dir, "top_title_statistics")
 
@@ -180,6 +199,26 @@ WHERE word NOT IN (SELECT word FROM stop_words) GROUP BY word
 
 TITLE_COUNT_SQL = USER_STOP_COUNTS_SQL
 
+TITLE_COUNT_WITH_DELIMITER_FILE_SQL = f"""
+WITH d AS (SELECT chr(9) || chr(10) || chr(13) || coalesce(string_agg(DISTINCT c, ''), '') AS ds
+           FROM (SELECT unnest(string_split(line, '')) AS c FROM delimiter_file)),
+p AS (SELECT unnest(string_split(translate(text, ds, repeat(chr(9), length(ds))), chr(9))) AS x
+      FROM title_lines, d),
+w AS (SELECT regexp_replace({_SQL_LOWER}, {_SQL_STRIP}, '', 'g') AS word FROM p)
+SELECT word, count(*) AS count FROM w
+WHERE word <> '' AND word NOT IN (SELECT word FROM stop_words) GROUP BY word
+"""
+
+TITLE_WORD_PAIRS_SQL = f"""
+WITH a AS (SELECT {_SQL_BATCH_WORDS} AS ws FROM title_lines),
+p AS (SELECT unnest(ws[:-2]) AS first_word, unnest(ws[2:]) AS second_word FROM a WHERE len(ws) > 1),
+c AS (SELECT first_word, second_word, count(*) AS count FROM p GROUP BY ALL)
+SELECT first_word, second_word, count,
+       count::DOUBLE * sum(count) OVER () / (sum(count) OVER (PARTITION BY first_word)::DOUBLE
+                                             * sum(count) OVER (PARTITION BY second_word)) AS lift
+FROM c
+"""
+
 RELOAD_WORD_COUNTS_SQL = USER_STOP_COUNTS_SQL
 
 TOP_TITLES_SQL = f"""

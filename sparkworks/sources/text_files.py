@@ -33,9 +33,15 @@ def read_delimiters(spark: SparkSession, path: str) -> str:
     ``path`` may be a folder of any number of files.  Only distinct characters
     reach Spark's driver.
     """
-    characters = spark.read.text(path, wholetext=True).select(
-        F.explode(F.split("value", "")).alias("c")).where("c != ''").distinct()
-    return "".join(sorted(r.c for r in characters.collect())) + "\n"
+    return distinct_characters(spark.read.text(path, wholetext=True), "value") + "\n"
+
+
+def distinct_characters(df: DataFrame, col: str) -> str:
+    """Every character of a text column once; at most as many as Unicode has."""
+    text = F.col(col)
+    each = F.transform(F.sequence(F.lit(1), F.length(text)), lambda i: F.substring(text, i, F.lit(1)))
+    characters = df.where(F.length(text) > 0).select(F.explode(each).alias("c")).distinct()
+    return "".join(sorted(r.c for r in characters.collect()))
 
 
 def split_key_value(line: Column) -> tuple[Column, Column]:

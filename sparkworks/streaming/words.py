@@ -38,6 +38,9 @@ SENTENCE_FILE_SCHEMA = T.StructType([
     T.StructField("arrived_at", T.TimestampType()),
 ])
 
+#: Size of a micro-batch when no number of files is given.
+BYTES_PER_TRIGGER = 8 << 30
+
 REPORT_PREFIX, REPORT_SUFFIX = "top-words = [ ", " ]"
 
 
@@ -47,12 +50,16 @@ def sentence_stream(spark: SparkSession, folder: str, files_per_trigger: int | N
     """A streaming DataFrame of the sentence files arriving in ``folder``.
 
     ``fmt='text'`` reads plain text files, one sentence per line, as ``text``.
+    A micro-batch takes ``files_per_trigger`` files or, by default, about
+    ``BYTES_PER_TRIGGER`` of them.
     """
     reader = spark.readStream.format(fmt)
     if fmt != "text":
         reader = reader.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
     df = reader.load(folder)
     return df.withColumnRenamed("value", "text") if fmt == "text" else df
 
@@ -166,8 +173,10 @@ def count_updates_handler(out: str, top_out: str | None = None, n: int = 10):
         spark = updates.sparkSession
         _write_batch(updates.select("word", "count"), out, batch_id)
         if top_out is not None:
+            # The changelog just written, so the batch itself is computed once.
+            changed = spark.read.schema("word string, count bigint").parquet(_batch_dir(out, batch_id))
             prev = _previous(spark, top_out, "rank int, word string, count bigint", batch_id)
-            merged = (prev.select("word", "count").unionByName(updates.select("word", "count"))
+            merged = (prev.select("word", "count").unionByName(changed)
                       .groupBy("word").agg(F.max("count").alias("count")))
             order = [F.col("count").desc(), F.col("word").asc()]
             top = merged.orderBy(*order).limit(n)

@@ -12,6 +12,9 @@ from sparkworks.plans import cells, links, ml, streams, text
 
 CASES = {
     "title_count": (text.title_count, text.TITLE_COUNT_SQL),
+    "title_count_with_delimiter_file": (text.title_count_with_delimiter_file,
+                                        text.TITLE_COUNT_WITH_DELIMITER_FILE_SQL),
+    "title_word_pairs": (text.title_word_pairs, text.TITLE_WORD_PAIRS_SQL),
     "top_titles": (text.top_titles, text.TOP_TITLES_SQL),
     "top_title_statistics": (text.top_title_statistics, text.TOP_TITLE_STATISTICS_SQL),
     "top_words": (text.top_words, text.TOP_WORDS_SQL),
@@ -27,6 +30,7 @@ CASES = {
     "dangling_targets": (links.dangling_targets, links.DANGLING_TARGETS_SQL),
     "top_popular_links": (links.top_popular_links, links.TOP_POPULAR_LINKS_SQL),
     "popularity_league": (links.popularity_league, links.POPULARITY_LEAGUE_SQL),
+    "popularity_league_large": (links.popularity_league_large, links.POPULARITY_LEAGUE_LARGE_SQL),
     "unlinked_league_members": (links.unlinked_league_members, links.UNLINKED_LEAGUE_MEMBERS_SQL),
     "in_degree_histogram": (links.in_degree_histogram, links.IN_DEGREE_HISTOGRAM_SQL),
     "connected_components": (links.connected_components, links.CONNECTED_COMPONENTS_SQL),
@@ -40,6 +44,7 @@ CASES = {
     "scan_cells": (cells.scan_cells, cells.SCAN_CELLS_SQL),
     "cell_row_maps": (cells.cell_row_maps, cells.CELL_ROW_MAPS_SQL),
     "cell_store_stats": (cells.cell_store_stats, cells.CELL_STORE_STATS_SQL),
+    "salary_by_designation": (cells.salary_by_designation, cells.SALARY_BY_DESIGNATION_SQL),
     "sentence_word_count": (streams.sentence_word_count, streams.SENTENCE_WORD_COUNT_SQL),
     "parse_named_points": (ml.parse_named_points, ml.PARSE_NAMED_POINTS_SQL),
     "parse_labeled_rows": (ml.parse_labeled_rows, ml.PARSE_LABELED_ROWS_SQL),
