@@ -24,7 +24,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,7 +35,8 @@ UNKNOWN_TABLE, UNKNOWN_FAMILY = "unknown_table", "unknown_family"
 # Buckets of a store: size them so that one bucket of live cells is a few
 # hundred MB (see ``buckets_for``); every bucket is written by one task.
 DEFAULT_BUCKETS = 16
-MAX_TABLES = 100_000
+# A cell's versions are followed in slices of this many milliseconds.
+VERSION_SLICE_MS = 3_600_000
 
 CELL_KEY = ("table_name", "row_key", "family", "qualifier")
 CELL_COLUMNS = (*CELL_KEY, "value", "ts", "put_id")
@@ -195,32 +196,16 @@ class CellStore:
          .write.mode("append").parquet(self.catalog_path))
 
     # -- writes ---------------------------------------------------------------
-    def _declared(self) -> tuple[DataFrame, DataFrame]:
-        """Declared (table_name, family) pairs and table names, as broadcast sides.
-
-        The catalog is read once; it is metadata with at most
-        ``MAX_TABLES`` entries, so its size bound is checked, not assumed.
-        """
-        rows = self.tables().select("table_name", "families").limit(MAX_TABLES + 1).collect()
-        if len(rows) > MAX_TABLES:
-            raise ValueError(f"a store holds at most {MAX_TABLES} tables")
-        pairs = [(r.table_name, f, True) for r in rows for f in dict.fromkeys(r.families)]
-        names = [(r.table_name, True) for r in rows]
-        declared = self.spark.createDataFrame(pairs, "table_name string, family string, _fam boolean")
-        tables = self.spark.createDataFrame(names, "table_name string, _tab boolean")
-        return F.broadcast(declared), F.broadcast(tables)
-
     def _validate(self, puts: DataFrame) -> DataFrame:
         """Puts with a reason: NULL when valid.
 
         Copies of a put are identical rows; they are not removed here, since
         taking the newest version is unaffected by them.
         """
-        declared, tables = self._declared()
-        checked = (puts.select(*CELL_COLUMNS).join(declared, ["table_name", "family"], "left")
-                   .join(tables, "table_name", "left"))
-        reason = (F.when(F.col("_fam"), F.lit(None).cast("string"))
-                  .when(F.col("_tab"), F.lit(UNKNOWN_FAMILY))
+        declared = self.tables().select("table_name", F.col("families").alias("_declared"))
+        checked = puts.select(*CELL_COLUMNS).join(bounded_broadcast(declared), "table_name", "left")
+        reason = (F.when(F.array_contains("_declared", F.col("family")), F.lit(None).cast("string"))
+                  .when(F.col("_declared").isNotNull(), F.lit(UNKNOWN_FAMILY))
                   .otherwise(F.lit(UNKNOWN_TABLE)))
         return checked.select(*CELL_COLUMNS, reason.alias("reason"))
 
@@ -259,7 +244,7 @@ class CellStore:
             in_touched = in_touched | ((F.col("table_name") == F.lit(table))
                                        & (F.col("family") == F.lit(family))
                                        & F.col("bucket").isin(sorted(buckets)))
-        old = self._read(self.cells_path, STORED_SCHEMA).where(in_touched)
+        old = self.stored_cells().where(in_touched)
         merged = newest_cells(old.select(*CELL_COLUMNS).unionByName(delta.select(*CELL_COLUMNS)))
         merged = merged.withColumn("bucket", self.bucket_of(F.col("row_key")))
         # Materialise before overwriting the partitions the merge reads from.
@@ -270,8 +255,13 @@ class CellStore:
 
     # -- reads ----------------------------------------------------------------
     def stored_cells(self) -> DataFrame:
-        """Every live cell: table_name, row_key, family, qualifier, value, ts, put_id, bucket."""
-        return self._read(self.cells_path, STORED_SCHEMA)
+        """Every live cell: table_name, row_key, family, qualifier, value, ts, put_id, bucket.
+
+        Spark writes an empty partition value like NULL, and no live cell has
+        a NULL table or family, so NULL is read as the empty name.
+        """
+        cells = self._read(self.cells_path, STORED_SCHEMA)
+        return cells.withColumns({c: F.coalesce(c, F.lit("")) for c in ("table_name", "family")})
 
     def live_cells(self) -> DataFrame:
         """Every live cell with the columns of a put."""
@@ -331,6 +321,27 @@ class CellStore:
             for f in families]
         return self.live_cells().groupBy("table_name", "row_key").agg(*aggs)
 
+    def versions(self, puts: DataFrame) -> DataFrame:
+        """Every version in a put log and the ``ts`` of the cell's next one.
+
+        Returns the columns of a put and replaced_at, NULL for the last version.
+        Versions follow each other by (ts, put_id), first within slices of time
+        and then from slice to slice, so a cell with most puts is many tasks' work.
+        """
+        checked = self._validate(puts)
+        slices = [*CELL_KEY, "_slice"]
+        rows = (checked.where(F.col("reason").isNull() & F.col("value").isNotNull())
+                .select(*CELL_COLUMNS).distinct()
+                .withColumn("_slice", F.floor(F.col("ts") / VERSION_SLICE_MS)))
+        within = Window.partitionBy(*slices).orderBy("ts", "put_id")
+        rows = rows.withColumn("_next", F.lead("ts").over(within))
+        later = F.lead("_first").over(Window.partitionBy(*CELL_KEY).orderBy("_slice"))
+        firsts = (rows.groupBy(*slices).agg(F.min("ts").alias("_first"))
+                  .select(*[F.col(c).alias(f"_of_{c}") for c in slices], later.alias("_later")))
+        same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in slices]
+        return rows.join(firsts, same).select(
+            *CELL_COLUMNS, F.coalesce("_next", "_later").alias("replaced_at"))
+
     def stats(self, puts: DataFrame) -> DataFrame:
         """Per created table and family: puts, rows, cells, value_bytes.
 

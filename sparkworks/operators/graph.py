@@ -100,6 +100,56 @@ def connected_components(vertices: DataFrame, edges: DataFrame,
             .select("id", F.coalesce("component", "id").alias("component")))
 
 
+def page_rank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
+              tolerance: float = 5e-4, steps: int = 4, max_rounds: int = 100) -> DataFrame:
+    """Importance of each vertex by the importance of those that link to it: (id, score).
+
+    Scores sum to 1.  Repeated edges and self-links count; a vertex without
+    outgoing edges gives its score to all vertices alike, which only scales the
+    result.  So every vertex starts with weight 1, passes ``damping`` of what it
+    received in the last step along its edges, and keeps the total.
+
+    A round is ``steps`` steps in one plan.  It ends the search when what all
+    later steps can still add to any vertex is at most ``tolerance`` of its
+    total.  Two bounds hold for that rest: the geometric series of the largest
+    growth from one round to the next, and that of the whole weight in motion.
+    """
+    spark = edges.sparkSession
+    checkpoint_dir(spark)
+    out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
+    links = (edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_n")).join(out, "src")
+             .select("src", "dst", (F.col("_n") / F.col("_out")).alias("weight"), F.lit(0.0).alias("own")))
+    # An edge of weight 0 to itself carries a vertex's own totals through each step.
+    own = vertices.select(F.col("id").alias("src"), F.col("id").alias("dst"),
+                          F.lit(0.0).alias("weight"), F.lit(1.0).alias("own"))
+    flow = _partitioned_checkpoint(
+        links.unionByName(own), int(spark.conf.get("spark.sql.shuffle.partitions")), "src")
+    state = vertices.select("id", F.lit(1.0).alias("step"), F.lit(0.0).alias("round"),
+                            F.lit(1.0).alias("total"))
+    for _ in range(max_rounds):
+        state = state.select("id", "step", F.col("round").alias("before"),
+                             F.lit(0.0).alias("round"), "total")
+        for _ in range(steps):
+            kept = [F.sum(F.col(c) * F.col("own")).alias(c) for c in ("before", "round", "total")]
+            moved = (state.join(flow, F.col("id") == F.col("src")).groupBy("dst")
+                     .agg((F.sum(F.col("step") * F.col("weight")) * damping).alias("step"), *kept))
+            state = moved.select(F.col("dst").alias("id"), "step", "before",
+                                 (F.col("round") + F.col("step")).alias("round"),
+                                 (F.col("total") + F.col("step")).alias("total"))
+        state = state.checkpoint()
+        growth, share, moving, total = state.agg(
+            F.max(F.when(F.col("before") > 0, F.col("round") / F.col("before"))),
+            F.max(F.col("round") / F.col("total")), F.sum("step"), F.sum("total")).first()
+        if total is None:
+            return state.select("id", F.col("total").alias("score"))
+        rest = moving * damping / (1 - damping)
+        if growth is not None and growth < 1:
+            rest = min(rest, share * growth / (1 - growth))
+        if rest <= tolerance:
+            return state.select("id", (F.col("total") / F.lit(total)).alias("score"))
+    raise NotConvergedError(f"page scores did not settle in {max_rounds} rounds")
+
+
 def shortest_paths(vertices: DataFrame, edges: DataFrame, source: int,
                    unreachable: int | None = None, max_rounds: int | None = None,
                    collapse_every: int = 8, within: int | None = None) -> DataFrame:

@@ -122,6 +122,11 @@ def cell_store_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.stats(_puts(spark, data_dir))
 
 
+def cell_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each cell and when it was replaced, so that past states can be read."""
+    return new_store(spark, data_dir).versions(_puts(spark, data_dir))
+
+
 def salary_by_designation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Head count and salary range per designation of the staff table.
 
@@ -177,6 +182,14 @@ LIST_CELL_TABLES_SQL = f"WITH {_SQL_STORE} SELECT table_name, list_sort(families
 
 INSERT_CELLS_SQL = f"WITH {_SQL_STORE} SELECT * FROM live"
 
+CELL_VERSION_HISTORY_SQL = f"""
+WITH {_SQL_STORE}
+SELECT table_name, row_key, family, qualifier, value, ts, put_id,
+  lead(ts) OVER (PARTITION BY table_name, row_key, family, qualifier
+                 ORDER BY ts NULLS FIRST, put_id NULLS FIRST) AS replaced_at
+FROM valid WHERE value IS NOT NULL
+"""
+
 SALARY_BY_DESIGNATION_SQL = f"""
 WITH {_SQL_STORE}, d AS (
   SELECT row_key, value AS designation FROM live

@@ -28,10 +28,15 @@ class LinkGraph:
     vertices: DataFrame
 
 
-def link_graph(spark: SparkSession, data_dir: str) -> LinkGraph:
+def link_graph(spark: SparkSession, data_dir: str, stored: bool = False) -> LinkGraph:
+    """The graph of link_lines; ``stored`` writes the parsed lines once, for jobs that read them often."""
     classified = parse.classify_lines(
         read_text_table(spark, data_dir, "link_lines", "line_no", "text"))
     valid = parse.valid_lines(classified)
+    if stored:
+        path = scratch_path(spark, "valid_lines")
+        valid.write.parquet(path)
+        valid = spark.read.schema(valid.schema).parquet(path)
     return LinkGraph(classified, valid, parse.edges_of(valid),
                      links.distinct_sources(valid), parse.vertices_of(valid))
 
@@ -158,7 +163,7 @@ def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vertices and edge rows of every component: component, vertices, edges."""
-    g = link_graph(spark, data_dir)
+    g = link_graph(spark, data_dir, stored=True)
     labels = graph.connected_components(g.vertices, g.edges.select("src", "dst"))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("vertices"))
     # Edge rows per source first, so a hot source is one row before the join.
@@ -179,6 +184,12 @@ def largest_components(spark: SparkSession, data_dir: str, n: int = 10) -> DataF
                       "component", "vertices")
 
 
+def page_rank(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:
+    """Importance of each page by the importance of the pages that link to it: id, score."""
+    g = link_graph(spark, data_dir, stored=True)
+    return graph.page_rank(g.vertices, g.edges.select("src", "dst"), damping)
+
+
 def shortest_paths(spark: SparkSession, data_dir: str, source: int = 1,
                    unreachable: int | None = None) -> DataFrame:
     """Fewest directed hops from ``source``: id, distance (NULL when unreachable)."""
@@ -202,7 +213,7 @@ def pages_within_hops(spark: SparkSession, data_dir: str, source: int = 1,
 
 def link_graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: lines, vertices, edges, distinct_edges, self_links, orphans, dangling, components."""
-    g = link_graph(spark, data_dir)
+    g = link_graph(spark, data_dir, stored=True)
     e = g.edges
     labels = graph.connected_components(g.vertices, e.select("src", "dst"))
     return _sum_rows({

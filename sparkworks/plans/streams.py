@@ -92,6 +92,16 @@ def stream_top_word_reports(spark: SparkSession, folder: str, n: int = 10,
     return sw.top_reports(spark, f"{run.out}_top")
 
 
+def daily_top_words(spark: SparkSession, folder: str, n: int = 10,
+                    files_per_trigger: int | None = None, run: StreamRun | None = None) -> DataFrame:
+    """Top n normalised words of each day after the last batch: day, rank, word, count."""
+    run = run or StreamRun.fresh(spark, "daily_top")
+    q = sw.start_daily_top_words(_lines(spark, folder, files_per_trigger), run.out, run.checkpoint, n,
+                                 state_partitions=state_partitions(spark))
+    sw.run_to_end(q)
+    return sw.daily_top_words(spark, run.out)
+
+
 def running_counts_per_event(spark: SparkSession, folder: str,
                              files_per_trigger: int | None = None,
                              run: StreamRun | None = None) -> DataFrame:
@@ -138,10 +148,11 @@ _SQL_P2 = SENTENCE_SPLIT_PATTERN.replace("'", "''")
 _SQL_STREAM_STOPS = ", ".join(f"'{w}'" for w in STREAM_STOP_WORDS)
 KEPT_LINES_SQL = r"text IS NOT NULL AND regexp_matches(text, '[^\x00-\x20]')"
 SENTENCE_PIECES_SQL = f"""
-pieces AS (SELECT file_name, unnest(regexp_split_to_array(text, '{_SQL_P2}')) AS word
+pieces AS (SELECT file_name, CAST(arrived_at AS DATE) AS day,
+                  unnest(regexp_split_to_array(text, '{_SQL_P2}')) AS word
            FROM stream_lines WHERE {KEPT_LINES_SQL}),
-words AS (SELECT file_name, word FROM pieces WHERE word <> ''),
-norm AS (SELECT lower(word) AS word FROM words WHERE lower(word) NOT IN ({_SQL_STREAM_STOPS}))
+words AS (SELECT file_name, day, word FROM pieces WHERE word <> ''),
+norm AS (SELECT day, lower(word) AS word FROM words WHERE lower(word) NOT IN ({_SQL_STREAM_STOPS}))
 """
 
 SENTENCE_WORD_COUNT_SQL = f"""

@@ -235,6 +235,50 @@ def top_reports(spark: SparkSession, top_out: str) -> DataFrame:
     return _read_batches(spark, f"{top_out}_reports", "report string").select("batch_id", "report")
 
 
+# -- top words of each day --------------------------------------------------------
+_DAILY_SCHEMA = "day date, rank int, word string, count bigint"
+
+
+def daily_top_handler(out: str, n: int = 10):
+    """foreachBatch handler that keeps the top ``n`` words of every day.
+
+    Takes the totals (day, word, count) that a batch changed.  As totals only
+    grow, the new lists follow from the previous ones and the changed words.
+    """
+    def handle(updates: DataFrame, batch_id: int) -> None:
+        spark = updates.sparkSession
+        changes = f"{out}_changes"
+        _write_batch(updates.select("day", "word", "count"), changes, batch_id)
+        changed = spark.read.schema("day date, word string, count bigint") \
+            .parquet(_batch_dir(changes, batch_id))
+        previous = _previous(spark, out, _DAILY_SCHEMA, batch_id).select("day", "word", "count")
+        merged = previous.unionByName(changed).groupBy("day", "word").agg(F.max("count").alias("count"))
+        order = Window.partitionBy("day").orderBy(F.col("count").desc(), F.col("word").asc())
+        ranked = merged.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+        _write_batch(ranked.select("day", "rank", "word", "count"), out, batch_id)
+    return handle
+
+
+def start_daily_top_words(lines: DataFrame, out: str, checkpoint: str, n: int = 10,
+                          **trigger) -> StreamingQuery:
+    """Keep the top normalised words of each day of ``arrived_at``, refreshed by every batch.
+
+    With ``processing_time`` the query goes on taking up files until it is
+    stopped.  Lines without a time belong to no day.
+    """
+    dated = lines.withColumn("day", F.to_date("arrived_at")).where(F.col("day").isNotNull())
+    counts = (sentence_words(dated, normalize=True, keep=("day",)).groupBy("day", "word")
+              .agg(F.count(F.lit(1)).alias("count")))
+    return start(counts, daily_top_handler(out, n), checkpoint, **trigger)
+
+
+def daily_top_words(spark: SparkSession, out: str) -> DataFrame:
+    """The lists after the last batch: day, rank, word, count."""
+    history = _read_batches(spark, out, _DAILY_SCHEMA)
+    last = history.agg(F.max("batch_id").alias("batch_id"))
+    return history.join(last, "batch_id", "left_semi").select("day", "rank", "word", "count")
+
+
 # -- per-event totals ----------------------------------------------------------
 # Totals per exploded chunk of a word's range; chunks are spread over tasks.
 PER_EVENT_CHUNK = 100_000

@@ -120,6 +120,28 @@ def test_row_maps_give_empty_maps(store):
            for r in store.row_maps().collect()}
     assert got[("emp", "row1")] == ({"name": "raju", "city": "hyderabad"},
                                     {"designation": "manager", "salary": "50000"})
+    store.put(puts_df(store.spark, "emp", [("row7", "personal", "name", "")], start=700))
+    alone = store.row_maps().where("table_name = 'emp' AND row_key = 'row7'").first()
+    assert (alone.personal, alone.professional) == ({"name": ""}, {})
+
+
+def test_empty_table_name_is_kept(spark, tmp_dir):
+    store = CellStore(spark, os.path.join(tmp_dir, "nameless"), buckets=2)
+    store.create_table("", ["personal"])
+    for start, value in ((1, "old"), (2, "new")):
+        store.put(puts_df(spark, "", [("row1", "personal", "name", value)], start=start, ts=start))
+    assert [(r.table_name, r.value) for r in store.live_cells().collect()] == [("", "new")]
+    assert store.get("", ["row1"], ["personal:name"]).first().personal_name == "new"
+
+
+def test_versions_follow_each_other_across_hours(spark, store):
+    hour = 3_600_000
+    rows = [(1, "emp", "r", "personal", "name", "a", 5), (2, "emp", "r", "personal", "name", "b", 5),
+            (3, "emp", "r", "personal", "name", "b", 7 * hour), (4, "emp", "r", "personal", "name", None, 8 * hour),
+            (5, "emp", "r", "personal", "name", "", 9 * hour), (5, "emp", "r", "personal", "name", "", 9 * hour),
+            (6, "emp", "r", "contact", "name", "x", 1)]
+    got = {r.put_id: r.replaced_at for r in store.versions(spark.createDataFrame(rows, PUT_SCHEMA)).collect()}
+    assert got == {1: 5, 2: 7 * hour, 3: 9 * hour, 5: None}
 
 
 def test_reopened_store_keeps_its_buckets(spark, store):

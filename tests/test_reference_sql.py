@@ -44,6 +44,7 @@ CASES = {
     "scan_cells": (cells.scan_cells, cells.SCAN_CELLS_SQL),
     "cell_row_maps": (cells.cell_row_maps, cells.CELL_ROW_MAPS_SQL),
     "cell_store_stats": (cells.cell_store_stats, cells.CELL_STORE_STATS_SQL),
+    "cell_version_history": (cells.cell_version_history, cells.CELL_VERSION_HISTORY_SQL),
     "salary_by_designation": (cells.salary_by_designation, cells.SALARY_BY_DESIGNATION_SQL),
     "sentence_word_count": (streams.sentence_word_count, streams.SENTENCE_WORD_COUNT_SQL),
     "parse_named_points": (ml.parse_named_points, ml.PARSE_NAMED_POINTS_SQL),
