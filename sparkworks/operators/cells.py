@@ -254,13 +254,17 @@ class CellStore:
          .partitionBy(*parts).parquet(self.cells_path))
 
     # -- reads ----------------------------------------------------------------
-    def stored_cells(self) -> DataFrame:
+    def stored_cells(self, table: str | None = None) -> DataFrame:
         """Every live cell: table_name, row_key, family, qualifier, value, ts, put_id, bucket.
 
+        With ``table``, only the folders of that table are read.
+
         Spark writes an empty partition value like NULL, and no live cell has
         a NULL table or family, so NULL is read as the empty name.
         """
         cells = self._read(self.cells_path, STORED_SCHEMA)
+        if table is not None:
+            cells = cells.where(F.col("table_name") == table if table else F.col("table_name").isNull())
         return cells.withColumns({c: F.coalesce(c, F.lit("")) for c in ("table_name", "family")})
 
     def live_cells(self) -> DataFrame:
@@ -269,7 +273,7 @@ class CellStore:
 
     def _columns_of(self, table: str, columns: Sequence[str]) -> DataFrame:
         pairs = parse_columns(columns)
-        cells = self.stored_cells().where(F.col("table_name") == F.lit(table))
+        cells = self.stored_cells(table)
         wanted = F.lit(False)
         for family, qualifier in pairs:
             wanted = wanted | ((F.col("family") == F.lit(family))
