@@ -92,9 +92,9 @@ END_ID = 2
 
 
 def mix(docs: DataFrame) -> DataFrame:
-    """Half of the corpus's words, drawn to ``MIX_WEIGHTS``; the first source is the crawl."""
+    """As many words as the corpus has, drawn to ``MIX_WEIGHTS``; the first source is the crawl."""
     domain = F.when(F.col("source") == "src0", "crawl").otherwise("curated")
-    return mixing.mix_sources(docs, {"domain": domain, "lang": F.col("lang"), "source": F.col("source")}, MIX_WEIGHTS)
+    return mixing.mix_sources(docs, {"domain": domain, "lang": F.col("lang"), "source": F.col("source")}, MIX_WEIGHTS, share=1.0)
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

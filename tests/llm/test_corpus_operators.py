@@ -16,8 +16,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkworks.llm import (
-    decontaminate, jaccard_join, licenses, mixing, nearest, range_coder, substring_dedup, suffix_dedup, token_files,
-    toxicity, url_filter)
+    decontaminate, jaccard_join, licenses, mixing, nearest, queries, range_coder, substring_dedup, suffix_dedup,
+    token_files, toxicity, url_filter)
 
 WORDS = [f"w{i}" for i in range(400)]
 DOCS = "doc_id long, text string, source string, n long"
@@ -249,6 +249,13 @@ def test_mixing_meets_budgets(spark):
     assert mixing.mix_sources(docs.limit(0).drop("_uses"), {"source": F.col("source")}, weights).count() == 0
 
 
+def test_mix_draws_as_many_words_as_the_corpus_has(spark):
+    rows = [(i, "one two", f"src{int(i >= 100)}", 7) for i in range(1000)]
+    drawn = queries.mix(spark.createDataFrame(rows, DOCS).withColumn("lang", F.lit("en"))).collect()
+    # The crawl reaches its weight by four uses of each document.
+    assert Counter(r.source for r in drawn) == {"src0": 400, "src1": 600}
+
+
 def test_coder_round_trip_and_damage():
     rng = np.random.default_rng(6)
     for ids in (rng.integers(0, 65536, 5000), rng.geometric(0.01, 9000), np.zeros(0, int), np.array([65535]), np.zeros(3000, int)):
