@@ -11,6 +11,11 @@ which the operators look for the windows that repeat.  Runs of equal content
 within one slice of a task are settled before the shuffle, so a passage that
 stands in a third of all documents sends one row per slice.
 
+A phrase shorter than a window may stand in many documents, each time in other
+words, and would gather all of them at one anchor.  Such crowded anchors are
+found first, and their runs are split into single windows named after their own
+hash.  Equal windows still meet, and different ones are spread over all tasks.
+
 Documents are told apart by id: rows with equal id and text count once, and
 rows without an id take no part.
 """
@@ -31,6 +36,9 @@ from sparkworks.session import scratch_path
 GONE, OPEN, KNOWN = 0, 1, 2
 #: Most documents whose ids are sent to all tasks to pick their texts; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
+#: Different runs from which an anchor is crowded, estimated from one in ``SAMPLED`` of them.
+CROWD = 2048
+SAMPLED = 32
 
 _RUN = "anchor long, content long, doc_id long, start int, n int, twice boolean, done boolean"
 _MARK = "anchor long, doc_id long, start int, n int, state int"
@@ -63,8 +71,11 @@ def _least_in_window(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (width - size)], values[width - size:]) if width > size else values
 
 
-def anchored_runs(units: Units, window: int, gram: int) -> tuple[np.ndarray, ...]:
-    """Row, first window, number of windows, anchor and content hash of each run."""
+def anchored_runs(units: Units, window: int, gram: int, crowded: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Row, first window, number of windows, anchor and content hash of each run.
+
+    Windows of ``crowded`` anchors are runs of their own, with their hash as anchor.
+    """
     n, none = len(units.codes), (np.zeros(0, np.int64),) * 5
     if n < window:
         return none
@@ -87,7 +98,32 @@ def anchored_runs(units: Units, window: int, gram: int) -> tuple[np.ndarray, ...
         return none
     row = ts.row_of(units.bounds, first)
     last = np.minimum(np.append(first[1:], n), units.bounds[row + 1] - window + 1)
-    return row, first, last - first, grams[least[first]], ts.range_codes(sums, first, last + window - 1)
+    size, anchor = last - first, grams[least[first]]
+    split = np.isin(anchor, crowded) if crowded is not None and len(crowded) else np.zeros(len(first), bool)
+    if split.any():
+        times = np.where(split, size, 1)
+        within = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        row, first, anchor = np.repeat(row, times), np.repeat(first, times) + within, np.repeat(anchor, times)
+        size, split = np.repeat(np.where(split, 1, size), times), np.repeat(split, times)
+    content = ts.range_codes(sums, first, first + size + window - 1)
+    return row, first, size, np.where(split, content, anchor), content
+
+
+def crowded_anchors(texts: DataFrame, units: Callable[[ts.Slice], Units], window: int, gram: int) -> np.ndarray:
+    """Anchors at which more than about ``CROWD`` different runs would meet."""
+    sampled = SAMPLED
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in ts.text_slices(batches):
+            *_, anchor, content = anchored_runs(units(part), window, gram)
+            chosen = content % np.uint64(sampled) == 0 if len(content) else np.zeros(0, bool)
+            yield pa.record_batch({"anchor": pa.array(anchor[chosen].view(np.int64)),
+                                   "content": pa.array(content[chosen].view(np.int64))})
+
+    # Only crowded anchors reach the driver, one row for thousands of runs.
+    found = (texts.select("text").mapInArrow(sample, "anchor long, content long").distinct()
+             .groupBy("anchor").count().where(F.col("count") > CROWD // sampled).select("anchor").collect())
+    return np.array([r.anchor for r in found], np.int64).view(np.uint64)
 
 
 def _first_of_each(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -110,10 +146,11 @@ def find_repeats(texts: DataFrame, units: Callable[[ts.Slice], Units], window: i
     spark = texts.sparkSession
     base = scratch_path(spark, "repeats")
     known = texts.where("doc_id is not null")
+    crowded = spark.sparkContext.broadcast(crowded_anchors(known, units, window, gram))
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in ts.text_slices(batches):
-            row, first, n, anchor, content = anchored_runs(units(part), window, gram)
+            row, first, n, anchor, content = anchored_runs(units(part), window, gram, crowded.value)
             if not len(row):
                 continue
             own = units(part).bounds

@@ -12,12 +12,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from sparkworks.llm import (
-    decontaminate, jaccard_join, licenses, mixing, nearest, queries, range_coder, substring_dedup, suffix_dedup,
-    token_files, toxicity, url_filter)
+    decontaminate, jaccard_join, licenses, mixing, nearest, queries, range_coder, repeats, substring_dedup,
+    suffix_dedup, token_files, toxicity, url_filter)
 
 WORDS = [f"w{i}" for i in range(400)]
 DOCS = "doc_id long, text string, source string, n long"
@@ -95,6 +96,29 @@ def test_repeated_passages(spark, corpus):
     assert sorted(r.n_removed for r in found if r.doc_id is None) == [0, 0]
 
 
+@pytest.mark.parametrize(("units", "window", "gram"), [(repeats.word_units, 20, 6), (repeats.byte_units, 100, 32)])
+def test_common_phrase_does_not_gather_its_documents(spark, units, window, gram):
+    rng = random.Random(8)
+    phrase = sentence(rng, 12)
+    texts = [f"{sentence(rng, 25)} {phrase} {sentence(rng, 25)}" for _ in range(6000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    def group_sizes(batches):
+        anchors = Counter(a for b in batches for a in b.column("anchor").to_pylist())
+        yield pa.RecordBatch.from_pylist([{"doc_id": -1, "start": 0, "n": n} for n in anchors.values()], pa.schema(
+            [("doc_id", pa.int64()), ("start", pa.int32()), ("n", pa.int32())]))
+
+    found = repeats.find_repeats(docs, units, window, gram, True, group_sizes).where("doc_id = -1").collect()
+    assert max((x.n for r in found for x in r.runs), default=0) < 2500
+
+
+@pytest.mark.parametrize("test", ["test_repeated_passages", "test_repeated_strings", "test_repeated_rows_count_once"])
+def test_windows_of_crowded_anchors_still_meet(spark, corpus, monkeypatch, test):
+    monkeypatch.setattr(repeats, "CROWD", 1)
+    monkeypatch.setattr(repeats, "SAMPLED", 1)
+    globals()[test](*[spark, corpus][:globals()[test].__code__.co_argcount])
+
+
 def test_matching_statistics():
     rng = random.Random(1)
     read, automaton = [], substring_dedup.SuffixAutomaton()
