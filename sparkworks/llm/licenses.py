@@ -7,6 +7,10 @@ template: they vote for one diagonal.  Diagonals are counted, neighbouring ones
 are merged (a word added or left out shifts the offset), and the merged spans
 are verified by the share of the template that they cover.
 
+Variants of a license, such as cc-by and cc-by-nc, have labels that are equal up
+to the first hyphen.  Their notices differ in a word or two, so one passage may
+cover enough of several; only the notice with the most matches counts there.
+
 Phrases are templates that count only in full, word after word.  Words are runs
 of ASCII digits, letters (A-Z folded) and non-ASCII characters; null and empty
 texts have none.  Rows that share an id are scanned as one document; rows
@@ -24,6 +28,15 @@ from pyspark.sql import window as W
 #: Short phrases that name a license: (label, phrase).
 PHRASES = (("mit", "mit license"), ("apache", "apache license"), ("gpl", "general public license"))
 
+#: Spellings of the restrictions that a Creative Commons license may add.
+_NC = ("NonCommercial", "Non-Commercial")
+_SA = ("ShareAlike", "Share-Alike")
+_ND = ("NoDerivatives", "NoDerivs", "No-Derivatives")
+_RESTRICTED = (
+    *(("cc-by-nc", nc) for nc in _NC), *(("cc-by-sa", sa) for sa in _SA), *(("cc-by-nd", nd) for nd in _ND),
+    *(("cc-by-nc-sa", f"{nc}-{sa}") for nc in _NC for sa in _SA),
+    *(("cc-by-nc-nd", f"{nc}-{nd}") for nc in _NC for nd in _ND))
+
 #: Notices as they stand in licensed works: (label, text).
 NOTICES = (
     ("mit", "Released under the MIT License."),
@@ -31,8 +44,9 @@ NOTICES = (
             "and associated documentation files, to deal in the Software without restriction"),
     ("apache", "Licensed under the Apache License, Version 2.0"),
     ("gpl", "This work is licensed under the GNU General Public License, version 3"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
+    *((f"cc-{short.lower()}", f"Licensed under CC {short} 4.0") for short in ("BY-NC", "BY-SA", "BY-ND", "BY-NC-SA", "BY-NC-ND")),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    *((label, f"This work is licensed under a Creative Commons Attribution-{words} 4.0 International License") for label, words in _RESTRICTED),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
 )
 
@@ -60,7 +74,7 @@ def scan_licenses(docs: DataFrame, phrases: Sequence[tuple[str, str]] = PHRASES,
     Returns ``doc_id``, ``n_words``, ``n_base`` (places of phrases),
     ``first_word`` and ``last_word`` (their first and last start),
     ``base_labels`` (labels of phrases), ``labels`` (with those of notices of
-    which at least ``least_share`` is covered) and ``score``, the largest
+    which at least ``least_share`` is covered, the best variant of each) and ``score``, the largest
     covered share of any template.
     """
     spark = docs.sparkSession
@@ -87,10 +101,20 @@ def scan_licenses(docs: DataFrame, phrases: Sequence[tuple[str, str]] = PHRASES,
     spans = (diagonals.withColumn("apart", apart.cast("int"))
              .withColumn("span", F.sum("apart").over(order))
              .groupBy("doc_id", "template", "label", "phrase", "length", "span")
-             .agg(F.sum("votes").alias("votes"), F.min("first").alias("first"))
+             .agg(F.sum("votes").alias("votes"), F.min("first").alias("first"), F.max("last").alias("last"))
              .withColumn("share", F.least(F.lit(1.0), F.col("votes") / F.col("length"))))
     whole = F.col("phrase") & (F.col("votes") >= F.col("length"))
-    valid = whole | (~F.col("phrase") & (F.col("share") >= least_share))
+    # Overlapping notices of one family share a place, where the best of them wins.
+    notice = ~F.col("phrase") & (F.col("share") >= least_share)
+    family = W.Window.partitionBy("doc_id", "family")
+    along = family.orderBy("first", "last", "template", "span")
+    before = F.max(F.when(notice, F.col("last"))).over(along.rowsBetween(W.Window.unboundedPreceding, -1))
+    spans = (spans.withColumn("family", F.substring_index("label", "-", 1))
+             .withColumn("begins", (notice & F.coalesce(F.col("first") > before, F.lit(True))).cast("int"))
+             .withColumn("place", F.sum("begins").over(along.rowsBetween(W.Window.unboundedPreceding, 0)))
+             .withColumn("rank", F.when(notice, F.struct("votes", "share")))
+             .withColumn("best", F.max("rank").over(W.Window.partitionBy("doc_id", "family", "place"))))
+    valid = whole | (notice & (F.col("rank") == F.col("best")))
     found = spans.groupBy("doc_id").agg(
         F.count(F.when(whole, 1)).alias("n_base"),
         F.min(F.when(whole, F.col("first"))).cast("long").alias("first_word"),

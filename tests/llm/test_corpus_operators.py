@@ -252,6 +252,20 @@ def test_licenses(spark):
     assert found[5][:5] == (5, 1, 2, 2, "gpl") and found[None][:2] == (2, 0)
 
 
+def test_restricted_notices_are_not_permissive(spark):
+    long, short = "This work is licensed under a Creative Commons Attribution{} International License.", "Licensed under CC BY{} 4.0"
+    cases = {long.format(" 4.0"): "cc-by", long.format(" 3.0"): "cc-by", long.format("-NonCommercial 4.0"): "cc-by-nc",
+             long.format("-NonCommercial 3.0"): "cc-by-nc", long.format("-Non-Commercial 4.0"): "cc-by-nc",
+             long.format("-ShareAlike 4.0"): "cc-by-sa", long.format("-NoDerivatives 4.0"): "cc-by-nd",
+             long.format("-NonCommercial-ShareAlike 4.0"): "cc-by-nc-sa", long.format("-NonCommercial-NoDerivatives 4.0"): "cc-by-nc-nd",
+             short.format("-NC"): "cc-by-nc", short.format("-SA"): "cc-by-sa", short.format("-NC-ND"): "cc-by-nc-nd",
+             f"{long.format(' 4.0')} {long.format('-NonCommercial 4.0')}": "cc-by,cc-by-nc",
+             "Licensed under the MIT License and Apache License, Version 2.0": "apache,mit"}
+    docs = spark.createDataFrame([(i, f"Some words. {t} More words.", "s", 1) for i, t in enumerate(cases)], DOCS)
+    found = {r.doc_id: r.labels for r in licenses.scan_licenses(docs).collect()}
+    assert [found[i] for i in range(len(cases))] == list(cases.values())
+
+
 def test_budget_goes_to_siblings_first():
     tokens = {("a", "x"): 10, ("a", "y"): 100, ("b", "z"): 100}
     found = mixing.leaf_budgets(tokens, {("a",): 3, ("b",): 1}, 80, 1)
