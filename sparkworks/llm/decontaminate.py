@@ -27,7 +27,7 @@ from sparkworks.llm import textscan as ts
 BLOCK_WORDS = 500_000
 _SLOT_BITS = 22
 
-_SCAN_SCHEMA = ("doc_id long, n_words long, spans array<struct<first:int,last:int>>, "
+_SCAN_SCHEMA = ("doc_id long, key long, n_words long, spans array<struct<first:int,last:int>>, "
                 "items array<string>")
 
 
@@ -106,7 +106,7 @@ def _scan(docs: DataFrame, items: list[tuple[str, str]], window: int) -> DataFra
             spans = [[{"first": a, "last": b - 1} for a, b in _merge(found[i][0])] if i in found else []
                      for i in range(n)]
             yield pa.record_batch({
-                "doc_id": part.rows.column("doc_id"),
+                "doc_id": part.rows.column("doc_id"), "key": part.rows.column("key"),
                 "n_words": pa.array(np.diff(words.bounds), pa.int64()),
                 "spans": pa.array(spans, pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))),
                 "items": pa.array([sorted(found[i][1]) if i in found else [] for i in range(n)],
@@ -135,16 +135,18 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     inside a window), ``spans`` (their ranges of word positions, both ends
     included) and ``items`` (sorted ids of the items found).
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).withColumn("key", F.xxhash64("text"))
     scans = [_scan(texts, items, window) for items in _blocks(benchmark, item_col, item_text_col)]
     found = scans[0]
     if len(scans) > 1:
         for more in scans[1:]:
             found = found.unionByName(more)
-        found = found.groupBy("doc_id").agg(
-            F.max("n_words").alias("n_words"),
-            F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+        # Rows of equal id and text have equal marks: they are joined once and then repeated.
+        found = found.groupBy("doc_id", "key", "n_words").agg(
+            (F.count("*") / len(scans)).cast("int").alias("rows"),
+            F.array_sort(F.flatten(F.collect_set("spans"))).alias("spans"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items")
+        ).withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
     hit = F.aggregate(
         "spans", F.struct(F.lit(0).cast("long").alias("n"), F.lit(-1).alias("last")),
         lambda s, x: F.struct(

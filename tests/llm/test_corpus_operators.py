@@ -188,6 +188,15 @@ def test_benchmark_passages(spark, monkeypatch):
     assert cut[2] == "the ; and " and cut[3] == "short item"
 
 
+def test_benchmark_blocks_keep_every_row(spark, monkeypatch):
+    docs = [(None, "w1 w2 x", "s", 1), (None, "y", "s", 1), (None, None, "s", 1), (7, "w3 w4", "s", 1), (7, "w3 w4", "s", 1), (7, "w1 w2", "s", 1)]
+    items = spark.createDataFrame([("a", "w1 w2"), ("b", "w3 w4"), ("c", "w5 w6 w7 w8")], "item_id string, text string")
+    monkeypatch.setattr(decontaminate, "BLOCK_WORDS", 1)
+    found = decontaminate.find_benchmark_passages(spark.createDataFrame(docs, DOCS), items).collect()
+    assert Counter((r.doc_id, r.n_words, r.n_hit, *r["items"]) for r in found) == {
+        (None, 3, 2, "a"): 1, (None, 1, 0): 1, (None, 0, 0): 1, (7, 2, 2, "b"): 2, (7, 2, 2, "a"): 1}
+
+
 def test_toxicity_on_held_out_documents(spark):
     rng = random.Random(3)
     bad = ["blargh", "zornish", "fuddled"]
