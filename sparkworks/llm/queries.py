@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkworks.llm import (
-    decontaminate, jaccard_join, licenses, mixing, nearest, substring_dedup, suffix_dedup, token_files, toxicity,
-    url_filter)
+    decontaminate, jaccard_join, licenses, mixing, nearest, sentence_pieces, substring_dedup, suffix_dedup,
+    token_files, toxicity, url_filter, whitening)
 from sparkworks.session import scratch_path
 
 #: Label columns in the order in which the chain predicts them; the last one decides.
@@ -115,3 +115,27 @@ def store_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
 def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: place, number and checksum of its token ids in the files."""
     return store_tokens(_table(spark, data_dir, "documents"))
+
+
+def piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document: number and digest of its SentencePiece ids, and digest of the text decoded from them."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        encoded = sentence_pieces.encode_texts(_table(spark, data_dir, "documents"), file.read())
+    ids = F.concat_ws(",", F.col("ids").cast("array<string>"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
+                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding on the eight leading components: one row per vector and component.
+
+    ``deviation`` is NULL where it doesn't fit 64 bits; ``deviation_exact`` always holds it.
+    """
+    whitened = whitening.whiten(_table(spark, data_dir, "embeddings"), components=8)
+    error = F.lit(whitening.identity_error(whitened, components=8)).cast("double")
+    exact = F.col("deviation")
+    return whitened.select("vec_id", "n", "explained", exact.try_cast("long").alias("deviation"),
+                           exact.alias("deviation_exact"), F.posexplode("whitened").alias("i", "whitened")).select(
+        "vec_id", (F.col("i") + 1).alias("component"), "n", "deviation", "whitened",
+        F.get("explained", F.col("i")).alias("explained"), error.alias("identity_error"), "deviation_exact")
