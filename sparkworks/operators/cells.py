@@ -17,6 +17,15 @@ idempotent and order-free, so loading the same puts again, or late puts,
 changes nothing wrongly.  A later batch is merged by rewriting only the
 ``(table, family, bucket)`` partitions it touches, and a get by key reads only
 the buckets of the requested keys.
+
+A deletion is a version without a value.  It stays in ``cells`` as a marker, so
+that older puts arriving later don't bring the cell back, until ``compact``
+removes it.
+
+``values`` is an optional index from a column's value to the rows that hold it: a
+log of versions that became live and versions that were replaced, partitioned by
+table, family and a hash of column and value.  Puts add to it, and a lookup reads
+one bucket of it.
 """
 
 from __future__ import annotations
@@ -56,6 +65,9 @@ STORED_SCHEMA = T.StructType([
     T.StructField("family", T.StringType()),
     T.StructField("bucket", T.IntegerType()),
 ])
+VALUES_SCHEMA = T.StructType([*STORED_SCHEMA.fields[:5], T.StructField("live", T.BooleanType()),
+                              *STORED_SCHEMA.fields[5:]])
+PARTITIONS = ("table_name", "family", "bucket")
 QUARANTINE_SCHEMA = T.StructType([
     T.StructField("put_id", T.LongType()),
     T.StructField("table_name", T.StringType()),
@@ -117,6 +129,10 @@ class CellStore:
     def quarantine_path(self) -> str:
         return f"{self.root}/quarantine"
 
+    @property
+    def values_path(self) -> str:
+        return f"{self.root}/values"
+
     def _exists(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
@@ -213,59 +229,130 @@ class CellStore:
         """Rejected puts, once per put_id: put_id, table_name, family, reason."""
         return self._read(self.quarantine_path, QUARANTINE_SCHEMA).distinct()
 
-    def put(self, puts: DataFrame) -> None:
+    def put(self, puts: DataFrame, null_deletes: bool = False) -> None:
         """Upsert a batch of puts (table_name, row_key, family, qualifier, value, ts, put_id).
 
-        Invalid puts go to quarantine; NULL values write nothing.  Only the
-        partitions the batch touches are rewritten.
+        Invalid puts go to quarantine.  NULL values write nothing, or with
+        ``null_deletes`` delete every older version of their cell.  Only the
+        partitions the batch touches are read and rewritten.  A put that failed
+        half-way can be repeated.
         """
         checked = self._validate(puts)
         (checked.where(F.col("reason").isNotNull())
          .select("put_id", "table_name", "family", "reason").distinct()
          .write.mode("append").parquet(self.quarantine_path))
-        delta = newest_cells(checked.where(F.col("reason").isNull() & F.col("value").isNotNull()))
-        delta = delta.withColumn("bucket", self.bucket_of(F.col("row_key")))
-        parts = ["table_name", "family", "bucket"]
+        valid = checked.where(F.col("reason").isNull() & (F.lit(null_deletes) | F.col("value").isNotNull()))
+        delta = newest_cells(valid).withColumn("bucket", self.bucket_of(F.col("row_key")))
         columns = [f.name for f in STORED_SCHEMA.fields]
+        indexed = self._exists(self.values_path)
         if not self._exists(self.cells_path):
             # An empty store: the batch's winners are the store.
+            if indexed:
+                delta = delta.checkpoint()
+                self._log_values(delta, True)
             (self._by_bucket(delta).select(*columns).write.mode("errorifexists")
-             .partitionBy(*parts).parquet(self.cells_path))
+             .partitionBy(*PARTITIONS).parquet(self.cells_path))
             return
         # The batch's winners are computed once and reused below.
         delta = delta.checkpoint(eager=True)
-        # Partitions the batch touches: at most tables x families x buckets
-        # values, read as a static partition filter so only they are scanned.
-        touched: dict[tuple[str, str], list[int]] = {}
-        for r in delta.select(*parts).distinct().collect():
-            touched.setdefault((r.table_name, r.family), []).append(r.bucket)
-        in_touched = F.lit(False)
-        for (table, family), buckets in touched.items():
-            in_touched = in_touched | ((F.col("table_name") == F.lit(table))
-                                       & (F.col("family") == F.lit(family))
-                                       & F.col("bucket").isin(sorted(buckets)))
-        old = self.stored_cells().where(in_touched)
+        old = self._in_partitions(self._stored(), delta)
         merged = newest_cells(old.select(*CELL_COLUMNS).unionByName(delta.select(*CELL_COLUMNS)))
         merged = merged.withColumn("bucket", self.bucket_of(F.col("row_key")))
         # Materialise before overwriting the partitions the merge reads from.
         staged = self._by_bucket(merged).checkpoint(eager=True)
-        (staged.select(*columns)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*parts).parquet(self.cells_path))
+        if indexed:
+            version = [*CELL_KEY, "ts", "put_id"]
+            self._log_values(old.join(staged, version, "left_anti"), False)
+            self._log_values(staged.join(old, version, "left_anti"), True)
+        self._overwrite(staged.select(*columns), self.cells_path)
+
+    def _in_partitions(self, stored: DataFrame, changed: DataFrame) -> DataFrame:
+        """Stored rows of the partitions in which ``changed`` has rows."""
+        # Spark skips the other folders only beside a filter, which here keeps everything.
+        touched = changed.select(*PARTITIONS).distinct().where(F.col("bucket") >= 0)
+        return stored.join(bounded_broadcast(touched), list(PARTITIONS), "left_semi")
+
+    def _overwrite(self, rows: DataFrame, path: str) -> None:
+        """Replace the partitions in which ``rows`` has rows; the others stay."""
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*PARTITIONS).parquet(path))
+
+    def compact(self, before: int) -> None:
+        """Drop deletion markers with a ``ts`` below ``before``, and replaced values from the index.
+
+        Only puts that are older than a dropped marker and arrive later could bring
+        its cell back.  A partition of nothing else keeps its newest marker.
+        """
+        old_marker = F.col("value").isNull() & (F.col("ts") < F.lit(before))
+        stored = self._stored()
+        cells = self._in_partitions(stored, stored.where(old_marker))
+        last = cells.groupBy(*PARTITIONS).agg(
+            F.max_by(F.struct(*[c for c in stored.columns if c not in PARTITIONS]), F.struct("ts", "put_id")).alias("_m"),
+            F.bool_and(old_marker).alias("_all")).where("_all").select("_m.*", *PARTITIONS)
+        kept = cells.where(~old_marker).unionByName(last).select(*stored.columns).checkpoint(eager=True)
+        self._overwrite(kept, self.cells_path)
+        if self._exists(self.values_path):
+            events = self._named(self._read(self.values_path, VALUES_SCHEMA))
+            live = self._live_values(events).withColumn("live", F.lit(True))
+            empty = events.select(*PARTITIONS).distinct().join(live, list(PARTITIONS), "left_anti")
+            kept = live.unionByName(empty, allowMissingColumns=True).select(*events.columns).checkpoint(eager=True)
+            self._overwrite(kept.hint("rebalance", *PARTITIONS), self.values_path)
+
+    # -- values ---------------------------------------------------------------
+    def _value_bucket(self, qualifier: Column, value: Column) -> Column:
+        return F.pmod(F.hash(qualifier, value), F.lit(self.buckets)).cast("int")
+
+    def _log_values(self, cells: DataFrame, live: bool) -> None:
+        """Note that versions became live, or ceased to be."""
+        columns = [f.name for f in VALUES_SCHEMA.fields]
+        (cells.where(F.col("value").isNotNull()).withColumn("live", F.lit(live))
+         .withColumn("bucket", self._value_bucket(F.col("qualifier"), F.col("value"))).select(*columns)
+         # A value of many rows is split over tasks, and rare ones share files.
+         .hint("rebalance", *PARTITIONS).write.mode("append").partitionBy(*PARTITIONS).parquet(self.values_path))
+
+    def _live_values(self, events: DataFrame) -> DataFrame:
+        """Versions noted as live and not as replaced, each once."""
+        version = [f.name for f in VALUES_SCHEMA.fields if f.name != "live"]
+        return events.where(F.col("value").isNotNull()).groupBy(*version).agg(
+            F.bool_and("live").alias("_live")).where("_live").drop("_live")
+
+    def index_values(self) -> None:
+        """Store an index from the values of every column to their rows; later puts keep it up to date."""
+        if self._exists(self.values_path):
+            return
+        self._log_values(self.stored_cells(), True)
 
-    # -- reads ----------------------------------------------------------------
-    def stored_cells(self, table: str | None = None) -> DataFrame:
-        """Every live cell: table_name, row_key, family, qualifier, value, ts, put_id, bucket.
+    def rows_with_value(self, table: str, column: str, value: str) -> DataFrame:
+        """Rows whose live cell in the column equals the value byte for byte: row_key, ts, put_id."""
+        (family, qualifier), = parse_columns([column])
+        events = self._named(self._read(self.values_path, VALUES_SCHEMA).where(
+            (F.col("table_name").eqNullSafe(F.lit(table or None))) & F.col("family").eqNullSafe(F.lit(family or None))
+            & (F.col("bucket") == self._value_bucket(F.lit(qualifier), F.lit(value)))
+            & (F.col("qualifier") == F.lit(qualifier)) & (F.col("value") == F.lit(value))))
+        return self._live_values(events).select("row_key", "ts", "put_id")
 
-        With ``table``, only the folders of that table are read.
+    # -- reads ----------------------------------------------------------------
+    def _named(self, rows: DataFrame) -> DataFrame:
+        """Rows with their table and family names.
 
-        Spark writes an empty partition value like NULL, and no live cell has
+        Spark writes an empty partition value like NULL, and no stored row has
         a NULL table or family, so NULL is read as the empty name.
         """
+        return rows.withColumns({c: F.coalesce(c, F.lit("")) for c in ("table_name", "family")})
+
+    def _stored(self, table: str | None = None) -> DataFrame:
+        """Live cells and deletion markers, of one table or of all."""
         cells = self._read(self.cells_path, STORED_SCHEMA)
         if table is not None:
             cells = cells.where(F.col("table_name") == table if table else F.col("table_name").isNull())
-        return cells.withColumns({c: F.coalesce(c, F.lit("")) for c in ("table_name", "family")})
+        return self._named(cells)
+
+    def stored_cells(self, table: str | None = None) -> DataFrame:
+        """Every live cell: table_name, row_key, family, qualifier, value, ts, put_id, bucket.
+
+        With ``table``, only the folders of that table are read.
+        """
+        return self._stored(table).where(F.col("value").isNotNull())
 
     def live_cells(self) -> DataFrame:
         """Every live cell with the columns of a put."""

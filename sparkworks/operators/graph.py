@@ -17,18 +17,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkworks.operators.joins import DEFAULT_BROADCAST_ROWS
+from sparkworks.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from sparkworks.session import checkpoint_dir
 
 UNREACHABLE = 2147483647
+# Links of one vertex that stay together; a vertex with more has them in several parts.
+LINKS_PER_PART = 100_000
 
 
 class NotConvergedError(RuntimeError):
     """An iterative algorithm hit its round cap before reaching a fixed point."""
 
 
-def _partitioned_checkpoint(df: DataFrame, n_parts: int, col: str) -> DataFrame:
-    """Store rows hash-partitioned by a column, in a way that later joins know of.
+def _partitioned_checkpoint(df: DataFrame, *cols: str) -> DataFrame:
+    """Store rows hash-partitioned by columns, in a way that later joins know of.
 
     A plan under adaptive execution doesn't tell its partitioning, so that is
     off while the rows are stored.
@@ -37,11 +39,37 @@ def _partitioned_checkpoint(df: DataFrame, n_parts: int, col: str) -> DataFrame:
     before = conf.get("spark.sql.adaptive.enabled")
     conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        return df.repartition(n_parts, col).checkpoint()
+        return df.repartition(int(conf.get("spark.sql.shuffle.partitions")), *cols).checkpoint()
     finally:
         conf.set("spark.sql.adaptive.enabled", before)
 
 
+def _split_links(links: DataFrame, links_per_part: int) -> tuple[DataFrame, DataFrame]:
+    """Links stored by source, those of a hot source spread over several parts.
+
+    The links get ``part``, their place among the parts of their source, and
+    ``parts``, the number of parts in which the links of ``dst`` lie.  So whoever
+    arrives at a vertex knows where its links are.  Also returns ``id`` and
+    ``parts`` of the hot sources; all others have one part.
+    """
+    hot = (links.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("_n"))
+           .where(F.col("_n") > links_per_part)
+           .select("id", F.ceil(F.col("_n") / links_per_part).cast("int").alias("parts")).checkpoint())
+    side = bounded_broadcast(hot)
+    split = (links.join(side.select(F.col("id").alias("src"), F.col("parts").alias("_own")), "src", "left")
+             .join(side.select(F.col("id").alias("dst"), "parts"), "dst", "left")
+             .select(*links.columns, F.pmod(F.hash("dst"), F.coalesce("_own", F.lit(1))).alias("part"),
+                     F.coalesce("parts", F.lit(1)).alias("parts")))
+    return _partitioned_checkpoint(split, "src", "part"), hot
+
+
+def _at_parts(vertices: DataFrame) -> DataFrame:
+    """One row for each part of the vertices' links: ``src``, ``part`` and the other columns."""
+    others = [c for c in vertices.columns if c not in ("id", "parts")]
+    return vertices.select(F.col("id").alias("src"), *others,
+                           F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+
+
 def _is_star_forest(pairs: DataFrame) -> bool:
     """True when every (a, b), a > b, is a leaf-to-centre edge of a star.
 
@@ -101,7 +129,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame,
 
 
 def page_rank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
-              tolerance: float = 5e-4, steps: int = 4, max_rounds: int = 100) -> DataFrame:
+              tolerance: float = 5e-4, steps: int = 4, max_rounds: int = 100,
+              links_per_part: int = LINKS_PER_PART) -> DataFrame:
     """Importance of each vertex by the importance of those that link to it: (id, score).
 
     Scores sum to 1.  Repeated edges and self-links count; a vertex without
@@ -122,18 +151,19 @@ def page_rank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
     # An edge of weight 0 to itself carries a vertex's own totals through each step.
     own = vertices.select(F.col("id").alias("src"), F.col("id").alias("dst"),
                           F.lit(0.0).alias("weight"), F.lit(1.0).alias("own"))
-    flow = _partitioned_checkpoint(
-        links.unionByName(own), int(spark.conf.get("spark.sql.shuffle.partitions")), "src")
-    state = vertices.select("id", F.lit(1.0).alias("step"), F.lit(0.0).alias("round"),
-                            F.lit(1.0).alias("total"))
+    flow, hot = _split_links(links.unionByName(own), links_per_part)
+    state = vertices.join(bounded_broadcast(hot), "id", "left").select(
+        "id", F.coalesce("parts", F.lit(1)).alias("parts"), F.lit(1.0).alias("step"), F.lit(0.0).alias("round"),
+        F.lit(1.0).alias("total"))
     for _ in range(max_rounds):
-        state = state.select("id", "step", F.col("round").alias("before"),
+        state = state.select("id", "parts", "step", F.col("round").alias("before"),
                              F.lit(0.0).alias("round"), "total")
         for _ in range(steps):
             kept = [F.sum(F.col(c) * F.col("own")).alias(c) for c in ("before", "round", "total")]
-            moved = (state.join(flow, F.col("id") == F.col("src")).groupBy("dst")
-                     .agg((F.sum(F.col("step") * F.col("weight")) * damping).alias("step"), *kept))
-            state = moved.select(F.col("dst").alias("id"), "step", "before",
+            moved = (_at_parts(state).join(flow, ["src", "part"]).groupBy("dst")
+                     .agg((F.sum(F.col("step") * F.col("weight")) * damping).alias("step"),
+                          F.max("parts").alias("parts"), *kept))
+            state = moved.select(F.col("dst").alias("id"), "parts", "step", "before",
                                  (F.col("round") + F.col("step")).alias("round"),
                                  (F.col("total") + F.col("step")).alias("total"))
         state = state.checkpoint()
@@ -152,7 +182,7 @@ def page_rank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
 
 def shortest_paths(vertices: DataFrame, edges: DataFrame, source: int,
                    unreachable: int | None = None, max_rounds: int | None = None,
-                   collapse_every: int = 8, within: int | None = None) -> DataFrame:
+                   within: int | None = None, links_per_part: int = LINKS_PER_PART) -> DataFrame:
     """Fewest directed hops from ``source`` to every vertex: (id, distance).
 
     Unreachable vertices get NULL, or ``unreachable`` when given (for example
@@ -160,35 +190,27 @@ def shortest_paths(vertices: DataFrame, edges: DataFrame, source: int,
     ``within`` ends the search after so many hops; vertices farther away then
     count as unreachable.
     """
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Hash-partitioned by src once; each round's join then shuffles only the frontier.
-    adjacency = _partitioned_checkpoint(
-        edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct(), n_parts, "src")
-    known = vertices.where(F.col("id") == F.lit(source)).limit(1).count() > 0
-    if known:
-        frontier = spark.createDataFrame([(int(source), 0)], "id bigint, distance bigint")
-        reached = frontier
-        size, distance = 1, 0
-        while size and (within is None or distance < within):
-            if max_rounds is not None and distance >= max_rounds:
-                raise NotConvergedError(f"search did not finish in {max_rounds} rounds")
-            side = F.broadcast(frontier) if size <= DEFAULT_BROADCAST_ROWS else frontier
-            step = (side.join(adjacency, F.col("id") == F.col("src"))
-                    .select(F.col("dst").alias("id")).distinct()
-                    .join(reached.select("id"), "id", "left_anti"))
-            distance += 1
-            # Each frontier is written once, so the next round's plan starts from it.
-            frontier = step.select("id", F.lit(distance).cast("bigint").alias("distance")) \
-                .checkpoint(eager=True)
-            size = frontier.count()
-            reached = reached.unionByName(frontier)
-            if distance % collapse_every == 0:
-                reached = reached.checkpoint(eager=True)
-        result = reached
-    else:
-        result = spark.createDataFrame([], "id bigint, distance bigint")
+    checkpoint_dir(edges.sparkSession)
+    # Links and reached vertices stay where they are stored; a round shuffles only its frontier.
+    adjacency, hot = _split_links(
+        edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct(), links_per_part)
+    start = vertices.where(F.col("id") == F.lit(source)).select("id").limit(1).join(hot, "id", "left")
+    frontier = _partitioned_checkpoint(start.select(
+        "id", F.coalesce("parts", F.lit(1)).alias("parts"), F.lit(0).cast("bigint").alias("distance")), "id")
+    reached, size, distance = frontier, frontier.count(), 0
+    while size and (within is None or distance < within):
+        if max_rounds is not None and distance >= max_rounds:
+            raise NotConvergedError(f"search did not finish in {max_rounds} rounds")
+        distance += 1
+        side = _at_parts(frontier.drop("distance"))
+        found = ((F.broadcast(side) if size <= DEFAULT_BROADCAST_ROWS else side).join(adjacency, ["src", "part"])
+                 .groupBy(F.col("dst").alias("id")).agg(F.max("parts").alias("parts"))
+                 .join(reached.select("id"), "id", "left_anti"))
+        frontier = _partitioned_checkpoint(
+            found.withColumn("distance", F.lit(distance).cast("bigint")), "id")
+        size = frontier.count()
+        reached = reached.unionByName(frontier)
+    result = reached.select("id", "distance")
     dist = F.col("distance")
     if unreachable is not None:
         dist = F.coalesce(dist, F.lit(unreachable).cast("bigint"))

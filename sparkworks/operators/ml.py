@@ -63,7 +63,9 @@ def nearest_distance(features: Column, centres: list[list[float]]) -> Column:
 
 
 def assign_clusters(points: DataFrame, centres: list[list[float]]) -> DataFrame:
-    """Each point with ``cluster`` and ``sq_dist`` to its nearest centre."""
+    """Each point with ``cluster`` and ``sq_dist`` to its nearest centre, both NULL without centres."""
+    if not centres:
+        return points.withColumns({"cluster": F.lit(None).cast("int"), "sq_dist": F.lit(None).cast("double")})
     staged = points.withColumn("_nc", F.struct(*[
         c.alias(n) for c, n in zip(nearest_centre(F.col("features"), centres), ("i", "d"))]))
     return staged.withColumn("cluster", F.col("_nc.i")).withColumn(
@@ -100,13 +102,16 @@ def fit_forest(train: DataFrame, num_trees: int = 3, max_depth: int = 5, max_bin
     """Two-class random forest on continuous features, bootstrapped.
 
     Training reads its input once per tree level, so the parsed rows (features
-    and label only) are kept for the length of the fit.
+    and label only) are kept for the length of the fit.  Raises ``ValueError``
+    without training rows.
     """
     rf = RandomForestClassifier(numTrees=num_trees, maxDepth=max_depth, maxBins=max_bins,
                                 impurity=impurity, featureSubsetStrategy=subset, seed=seed,
                                 bootstrap=True, featuresCol="_fv", labelCol="label")
     data = _vectors(train).select("_fv", "label").persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
+        if data.isEmpty():
+            raise ValueError("a forest needs at least one valid training row")
         return rf.fit(data)
     finally:
         data.unpersist()

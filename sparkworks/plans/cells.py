@@ -77,21 +77,44 @@ def quarantine_cell_puts(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded_store(spark, data_dir).quarantine()
 
 
-def merge_cell_updates(spark: SparkSession, data_dir: str, cut: int | None = None) -> DataFrame:
-    """Store the puts up to ``cut``, then merge the later ones into that snapshot.
-
-    ``cut`` defaults to the middle of the put_id range.
-    """
-    puts = _puts(spark, data_dir)
+def _put_in_two_loads(store: CellStore, puts: DataFrame, cut: int | None, null_deletes: bool = False) -> None:
+    """Store the puts up to ``cut`` (default: the middle of the put_id range), then merge the later ones."""
     if cut is None:
         lo, hi = puts.agg(F.min("put_id"), F.max("put_id")).first()
         cut = ((lo or 0) + (hi or 0)) // 2
+    store.put(puts.where(F.col("put_id") <= F.lit(cut)), null_deletes)
+    store.put(puts.where(F.col("put_id") > F.lit(cut)), null_deletes)
+
+
+def merge_cell_updates(spark: SparkSession, data_dir: str, cut: int | None = None) -> DataFrame:
+    """Live cells after storing the puts up to ``cut`` and merging the later ones into that snapshot."""
     store = new_store(spark, data_dir)
-    store.put(puts.where(F.col("put_id") <= F.lit(cut)))
-    store.put(puts.where(F.col("put_id") > F.lit(cut)))
+    _put_in_two_loads(store, _puts(spark, data_dir), cut)
+    return store.live_cells()
+
+
+def delete_cells(spark: SparkSession, data_dir: str, cut: int | None = None, root: str | None = None) -> DataFrame:
+    """Cells that exist after a log in which a put without a value deletes its cell.
+
+    Deletions hold against older puts that arrive later.  The log is merged in two
+    loads (see :func:`merge_cell_updates`); afterwards no file of the store holds a
+    deleted value.
+    """
+    store = new_store(spark, data_dir, root)
+    _put_in_two_loads(store, _puts(spark, data_dir), cut, null_deletes=True)
     return store.live_cells()
 
 
+def rows_by_cell_value(spark: SparkSession, data_dir: str, table: str = "staff",
+                       column: str = "professional:designation", value: str = "manager",
+                       cut: int | None = None) -> DataFrame:
+    """Rows that hold a value in a column, from an index that later puts kept up to date: row_key, ts, put_id."""
+    store = new_store(spark, data_dir)
+    store.index_values()
+    _put_in_two_loads(store, _puts(spark, data_dir), cut)
+    return store.rows_with_value(table, column, value)
+
+
 def get_cells(spark: SparkSession, data_dir: str, table: str = "staff",
               keys: Iterable[str] | DataFrame = DEFAULT_KEYS,
               columns: Sequence[str] = DEFAULT_COLUMNS) -> DataFrame:
@@ -204,6 +227,18 @@ FROM d LEFT JOIN s USING (row_key) GROUP BY designation
 
 MERGE_CELL_UPDATES_SQL = INSERT_CELLS_SQL
 
+DELETE_CELLS_SQL = f"""
+WITH {_SQL_STORE}
+SELECT table_name, row_key, family, qualifier, value, ts, put_id FROM valid
+QUALIFY row_number() OVER (PARTITION BY table_name, row_key, family, qualifier ORDER BY ts DESC, put_id DESC) = 1
+  AND value IS NOT NULL
+"""
+
+ROWS_BY_CELL_VALUE_SQL = f"""
+WITH {_SQL_STORE} SELECT row_key, ts, put_id FROM live
+WHERE table_name = 'staff' AND family = 'professional' AND qualifier = 'designation' AND value = 'manager'
+"""
+
 QUARANTINE_CELL_PUTS_SQL = f"""
 WITH {_SQL_STORE}
 SELECT DISTINCT p.put_id, p.table_name, p.family,

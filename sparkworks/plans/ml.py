@@ -45,8 +45,9 @@ def parse_named_points(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def _fitted_assignment(spark: SparkSession, data_dir: str):
+    """The points, the fitted centres (none without points) and each point's nearest centre."""
     points = _points(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK_DESER)
-    centres = ml.centres_of(ml.fit_kmeans(points))
+    centres = [] if points.isEmpty() else ml.centres_of(ml.fit_kmeans(points))
     points.unpersist()
     return points, centres, ml.assign_clusters(points, centres)
 
