@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkworks.operators import graph, links
+from sparkworks.operators import graph, links, structure
 from sparkworks.session import scratch_path
 from sparkworks.sources import links as parse
 from sparkworks.sources.tables import read_table, read_text_table
@@ -211,6 +211,30 @@ def pages_within_hops(spark: SparkSession, data_dir: str, source: int = 1,
     return dist.where(F.col("distance") <= F.lit(k))
 
 
+def strongly_connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smallest id among the pages that each page can reach and be reached from: id, component."""
+    g = link_graph(spark, data_dir, stored=True)
+    return structure.strongly_connected_components(g.vertices, g.edges)
+
+
+def page_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of a page's neighbours are linked with each other: id, neighbours, triangles, clustering."""
+    g = link_graph(spark, data_dir, stored=True)
+    return structure.triangles(g.vertices, g.edges)
+
+
+def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How near each page lies to the densely linked heart of the graph: id, core."""
+    g = link_graph(spark, data_dir, stored=True)
+    return structure.core_numbers(g.vertices, g.edges)
+
+
+def page_reach(spark: SparkSession, data_dir: str, h: int = 3) -> DataFrame:
+    """Estimated number of pages within ``h`` links of each page, itself included: id, pages."""
+    g = link_graph(spark, data_dir, stored=True)
+    return structure.reach(g.vertices, g.edges, h)
+
+
 def link_graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: lines, vertices, edges, distinct_edges, self_links, orphans, dangling, components."""
     g = link_graph(spark, data_dir, stored=True)
@@ -351,6 +375,25 @@ HOP_DISTANCE_HISTOGRAM_SQL = f"{_SQL_PATHS} SELECT distance, count(*) AS vertice
 
 PAGES_WITHIN_HOPS_SQL = f"{_SQL_PATHS} SELECT id, distance FROM dist WHERE distance <= 2"
 
+PAGE_TRIANGLES_SQL = f"""
+WITH {_SQL_GRAPH},
+near AS (SELECT src AS a, dst AS b FROM edges WHERE src <> dst UNION SELECT dst, src FROM edges WHERE src <> dst),
+n AS (SELECT a AS id, count(*) AS neighbours FROM near GROUP BY a),
+t AS (SELECT x.a AS id, count(*) AS triangles FROM near x JOIN near y ON y.a = x.a AND y.b > x.b
+      JOIN near z ON z.a = x.b AND z.b = y.b GROUP BY x.a)
+SELECT id, coalesce(neighbours, 0) AS neighbours, coalesce(triangles, 0) AS triangles,
+       CASE WHEN neighbours > 1 THEN 2 * coalesce(triangles, 0) / (neighbours * (neighbours - 1)) END AS clustering
+FROM vertices LEFT JOIN n USING (id) LEFT JOIN t USING (id)
+"""
+
+# Pages that lead to each other, by all pairs of pages between which a path exists.
+STRONGLY_CONNECTED_COMPONENTS_SQL = f"""
+WITH RECURSIVE {_SQL_GRAPH},
+links AS (SELECT DISTINCT src, dst FROM edges),
+path(a, b) AS (SELECT id, id FROM vertices UNION SELECT path.a, links.dst FROM path JOIN links ON links.src = path.b)
+SELECT p.a AS id, min(p.b) AS component FROM path p JOIN path q ON q.a = p.b AND q.b = p.a GROUP BY p.a
+"""
+
 LINK_GRAPH_SUMMARY_SQL = f"""{_SQL_COMPONENTS}
 SELECT (SELECT count(*) FROM valid) AS lines, (SELECT count(*) FROM vertices) AS vertices,
        (SELECT count(*) FROM edges) AS edges,
