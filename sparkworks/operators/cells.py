@@ -32,6 +32,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -433,6 +434,26 @@ class CellStore:
         return rows.join(firsts, same).select(
             *CELL_COLUMNS, F.coalesce("_next", "_later").alias("replaced_at"))
 
+    def rows_by_day(self, puts: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
+        """What each row of a put log held at the end of days (UTC): row_key, day, until and a column per cell.
+
+        A state holds from ``day`` to the day before ``until``, NULL for the last one.
+        A cell keeps its value until a newer version, however old it is; before its
+        first one it is NULL.  The versions of a day are reduced to the newest before
+        rows are put in order, so a row has one entry per day at most.
+        """
+        pairs = parse_columns(columns)
+        names = [column_name(*pair) for pair in pairs]
+        is_cell = [(F.col("family") == F.lit(f)) & (F.col("qualifier") == F.lit(q)) for f, q in pairs]
+        day = F.expr("date_from_unix_date(CAST((ts - pmod(ts, 86400000)) DIV 86400000 AS INT))").alias("day")
+        versions = self._validate(puts.where(F.col("table_name") == F.lit(table))).where(
+            F.col("reason").isNull() & F.col("value").isNotNull() & reduce(Column.__or__, is_cell))
+        newest = versions.groupBy("row_key", day).agg(*[
+            F.max_by("value", F.when(cell, F.struct("ts", "put_id"))).alias(name) for cell, name in zip(is_cell, names)])
+        so_far = Window.partitionBy("row_key").orderBy("day")
+        return newest.select("row_key", "day", F.lead("day").over(so_far).alias("until"),
+                             *[F.last(name, ignorenulls=True).over(so_far).alias(name) for name in names])
+
     def stats(self, puts: DataFrame) -> DataFrame:
         """Per created table and family: puts, rows, cells, value_bytes.
 

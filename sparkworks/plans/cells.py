@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkworks.operators.cells import CELL_COLUMNS, CellStore, buckets_for
-from sparkworks.session import scratch_path
+from sparkworks.session import checkpoint_dir, scratch_path
 from sparkworks.sources.tables import read_table, table_path
 
 # Keys fetched by get_cells when none are given: a repeat, keys whose byte
@@ -150,6 +150,38 @@ def cell_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return new_store(spark, data_dir).versions(_puts(spark, data_dir))
 
 
+def _salary(text: Column) -> Column:
+    """A salary of ASCII digits only that fits 64 bits, else NULL."""
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))
+
+
+def payroll_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staff and salaries of each designation at the end of every day: day, designation, people, paid, payroll.
+
+    Days run without gaps from the first to the last change.  Each state of a row adds
+    to its designation on its first day and is taken off when the next one begins, so
+    only changes are summed up, not all rows for every day.
+    """
+    checkpoint_dir(spark)
+    columns = ("professional:designation", "professional:salary")
+    states = new_store(spark, data_dir).rows_by_day(_puts(spark, data_dir), "staff", columns).checkpoint()
+    last = states.agg(F.max("day")).first()[0]
+    salary = _salary(F.col("professional_salary")).cast("decimal(38,0)")
+    held = states.where(F.col("professional_designation").isNotNull()).select(
+        F.col("professional_designation").alias("designation"), F.coalesce(salary, F.lit(0)).alias("payroll"),
+        salary.isNotNull().cast("long").alias("paid"),
+        F.explode(F.array(F.struct("day", F.lit(1).alias("sign")), F.struct(F.col("until").alias("day"), F.lit(-1).alias("sign")))).alias("_c"))
+    changes = held.where(F.col("_c.day").isNotNull()).groupBy("designation", "_c.day").agg(
+        F.sum("_c.sign").alias("people"), F.sum(F.col("paid") * F.col("_c.sign")).alias("paid"),
+        F.sum(F.when(F.col("_c.sign") > 0, F.col("payroll")).otherwise(-F.col("payroll"))).alias("payroll"))
+    so_far = Window.partitionBy("designation").orderBy("day")
+    until = F.coalesce(F.lead("day").over(so_far), F.date_add(F.lit(last), 1))
+    totals = changes.select("designation", "day", until.alias("until"), *[
+        F.sum(c).over(so_far).cast(t).alias(c) for c, t in (("people", "long"), ("paid", "long"), ("payroll", "decimal(38,0)"))])
+    days = F.explode(F.sequence("day", F.date_sub("until", 1)))
+    return totals.where(F.col("people") > 0).select(days.alias("day"), "designation", "people", "paid", "payroll")
+
+
 def salary_by_designation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Head count and salary range per designation of the staff table.
 
@@ -164,8 +196,7 @@ def salary_by_designation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     people = cells.groupBy("row_key").agg(value_of("designation").alias("designation"),
                                           value_of("salary").alias("_text"))
-    salary = F.when(F.col("_text").rlike(r"^[0-9]+\z"), F.col("_text").try_cast("bigint"))
-    return (people.where(F.col("designation").isNotNull()).select("designation", salary.alias("_salary"))
+    return (people.where(F.col("designation").isNotNull()).select("designation", _salary(F.col("_text")).alias("_salary"))
             .groupBy("designation").agg(
                 F.count(F.lit(1)).alias("people"), F.count("_salary").alias("paid"),
                 F.min("_salary").alias("min_salary"), F.max("_salary").alias("max_salary"),
@@ -225,6 +256,21 @@ SELECT designation, count(*) AS people, count(salary) AS paid, min(salary) AS mi
 FROM d LEFT JOIN s USING (row_key) GROUP BY designation
 """
 
+PAYROLL_BY_DAY_SQL = f"""
+WITH {_SQL_STORE},
+v AS (SELECT * FROM valid WHERE value IS NOT NULL AND table_name = 'staff' AND family = 'professional'
+      AND qualifier IN ('designation', 'salary')),
+days AS (SELECT CAST(unnest(generate_series(date_trunc('day', min(make_timestamp(ts * 1000))),
+         date_trunc('day', max(make_timestamp(ts * 1000))), INTERVAL 1 DAY)) AS DATE) AS day FROM v),
+held AS (SELECT day, row_key, qualifier, arg_max(value, (ts, put_id)) AS value
+         FROM days JOIN v ON make_timestamp(v.ts * 1000) < day + INTERVAL 1 DAY GROUP BY ALL),
+s AS (SELECT day, row_key, CASE WHEN regexp_full_match(value, '[0-9]+') THEN TRY_CAST(value AS BIGINT) END AS salary
+      FROM held WHERE qualifier = 'salary')
+SELECT h.day, h.value AS designation, count(*) AS people, count(salary) AS paid,
+       CAST(coalesce(sum(salary), 0) AS DECIMAL(38,0)) AS payroll
+FROM held h LEFT JOIN s USING (day, row_key) WHERE h.qualifier = 'designation' GROUP BY h.day, h.value
+"""
+
 MERGE_CELL_UPDATES_SQL = INSERT_CELLS_SQL
 
 DELETE_CELLS_SQL = f"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sparkworks.functions.text import SENTENCE_SPLIT_PATTERN, STREAM_STOP_WORDS
 from sparkworks.session import scratch_path
 from sparkworks.sources.tables import read_text_table
+from sparkworks.streaming import sessions
 from sparkworks.streaming import words as sw
 
 
@@ -102,6 +103,14 @@ def daily_top_words(spark: SparkSession, folder: str, n: int = 10,
     return sw.daily_top_words(spark, run.out)
 
 
+def feed_sessions(spark: SparkSession, folder: str, gap_seconds: int = 1800,
+                  files_per_trigger: int | None = None, run: StreamRun | None = None) -> DataFrame:
+    """When the feed delivered: started_at, ended_at, files, lines, silent_seconds until the next session."""
+    run = run or StreamRun.fresh(spark, "feed_sessions")
+    sw.run_to_end(sessions.start_sessions(_lines(spark, folder, files_per_trigger), run.out, run.checkpoint, gap_seconds))
+    return sessions.latest_sessions(spark, run.out)
+
+
 def running_counts_per_event(spark: SparkSession, folder: str,
                              files_per_trigger: int | None = None,
                              run: StreamRun | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from sparkworks.functions.text import (
     delimiter_pattern,
     title_words,
 )
-from sparkworks.operators import sampling, sketches, words
+from sparkworks.operators import sampling, search, sketches, words
 from sparkworks.session import scratch_path
 from sparkworks.sources.tables import read_table, read_text_table
 from sparkworks.sources.text_files import (
@@ -33,6 +33,10 @@ from sparkworks.sources.text_files import (
 DEFAULT_POSITIONS = (0, 0, 0, 2, 1, 10, 100, 99, 1000, 10_000, 100_000, 1_000_000, -1)
 
 
+# Searches that search_titles answers when none are given.
+DEFAULT_SEARCHES = ("North-East film", "the draft album", "re-entry of the band 1999")
+
+
 def _titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_text_table(spark, data_dir, "title_lines", "line_no", "text")
 
@@ -141,6 +145,20 @@ def title_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.tokenize(_titles(spark, data_dir), keep=("line_no",), with_pos=True)
 
 
+def search_titles(spark: SparkSession, data_dir: str, searches: Iterable[str] = DEFAULT_SEARCHES, n: int = 10,
+                  index: str | None = None) -> DataFrame:
+    """The n titles that match each search best: search, rank, line_no, text, score.
+
+    ``index`` names the folder of an index that ``operators.search.build_index``
+    wrote; without it, one is built from the titles.
+    """
+    found_words = title_words(F.col("text"))
+    if index is None:
+        index = scratch_path(spark, "title_index")
+        search.build_index(_titles(spark, data_dir), found_words, index)
+    return search.search(spark, index, list(searches), found_words, n)
+
+
 def title_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, lines without a word, tokens, distinct words and words seen once."""
     return words.vocabulary(_titles(spark, data_dir), title_words(F.col("text")))
@@ -254,6 +272,21 @@ WITH a AS (SELECT line_no, {_SQL_BATCH_WORDS} AS ws FROM title_lines)
 SELECT line_no, CAST(generate_subscripts(ws, 1) - 1 AS INTEGER) AS pos, unnest(ws) AS word FROM a
 """
 
+SEARCH_TITLES_SQL = f"""
+WITH t AS (SELECT min(line_no) AS line_no, text, {_SQL_BATCH_WORDS} AS ws FROM title_lines
+           WHERE text IS NOT NULL GROUP BY text),
+d AS (SELECT line_no, text, ws, len(ws) AS length FROM t WHERE len(ws) > 0),
+p AS (SELECT line_no, length, word, count(*) AS tf FROM (SELECT line_no, length, unnest(ws) AS word FROM d) GROUP BY ALL),
+df AS (SELECT word, count(*) AS df FROM p GROUP BY word),
+q AS (SELECT DISTINCT search, unnest({_SQL_BATCH_WORDS}) AS word
+      FROM (SELECT s AS search, s AS text FROM (SELECT unnest([{", ".join(repr(s) for s in DEFAULT_SEARCHES)}]) AS s))),
+c AS (SELECT search, line_no, round(sum(ln(1 + ((SELECT count(*) FROM d) - df + 0.5) / (df + 0.5)) * 2.2 * tf
+        / (tf + 0.3 + 0.9 * length / (SELECT avg(length) FROM d))), 6) AS score
+      FROM p JOIN q USING (word) JOIN df USING (word) GROUP BY search, line_no)
+SELECT search, CAST(row_number() OVER (PARTITION BY search ORDER BY score DESC, line_no) AS INTEGER) AS rank,
+       line_no, text, score FROM c JOIN d USING (line_no) QUALIFY rank <= 10
+"""
+
 TITLE_VOCABULARY_SQL = f"""
 WITH a AS (SELECT {_SQL_BATCH_WORDS} AS ws FROM title_lines),
 c AS (SELECT word, count(*) AS n FROM (SELECT unnest(ws) AS word FROM a) GROUP BY word)

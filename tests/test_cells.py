@@ -153,3 +153,16 @@ def test_reopened_store_keeps_its_buckets(spark, store):
     live = again.scan_cells("emp", ["personal:name"]).where("row_key = 'row1'").collect()
     assert len(live) == 1
     assert again.get("emp", ["row1"], ["personal:name"]).collect()[0][1] == "renamed"
+
+
+def test_rows_at_the_end_of_days(spark, store):
+    day = 86_400_000
+    columns = ["personal:name", "professional:salary"]
+    rows = [(1, "emp", "r", "personal", "name", "late", 3 * day - 1), (2, "emp", "r", "personal", "name", "early", 2 * day),
+            (3, "emp", "r", "professional", "salary", "7", 3 * day), (4, "emp", "r", "personal", "name", "new", 5 * day),
+            (5, "emp", "r", "personal", "name", None, 6 * day), (6, "emp", "r", "personal", "city", "x", 7 * day),
+            (7, "powers", "r", "personal", "name", "x", 0), (8, "emp", "s", "professional", "salary", "", -1)]
+    got = store.rows_by_day(spark.createDataFrame(rows, PUT_SCHEMA), "emp", columns).collect()
+    since = {(r.row_key, r.day.isoformat(), r.until and r.until.isoformat()): tuple(r)[3:] for r in got}
+    assert since == {("r", "1970-01-03", "1970-01-04"): ("late", None), ("r", "1970-01-04", "1970-01-06"): ("late", "7"),
+                     ("r", "1970-01-06", None): ("new", "7"), ("s", "1969-12-31", None): (None, "")}

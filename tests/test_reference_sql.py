@@ -44,6 +44,12 @@ CASES = {
     "scan_cells": (cells.scan_cells, cells.SCAN_CELLS_SQL),
     "cell_row_maps": (cells.cell_row_maps, cells.CELL_ROW_MAPS_SQL),
     "cell_store_stats": (cells.cell_store_stats, cells.CELL_STORE_STATS_SQL),
+    "delete_cells": (cells.delete_cells, cells.DELETE_CELLS_SQL),
+    "rows_by_cell_value": (cells.rows_by_cell_value, cells.ROWS_BY_CELL_VALUE_SQL),
+    "payroll_by_day": (cells.payroll_by_day, cells.PAYROLL_BY_DAY_SQL),
+    "search_titles": (text.search_titles, text.SEARCH_TITLES_SQL),
+    "page_triangles": (links.page_triangles, links.PAGE_TRIANGLES_SQL),
+    "strongly_connected_components": (links.strongly_connected_components, links.STRONGLY_CONNECTED_COMPONENTS_SQL),
     "cell_version_history": (cells.cell_version_history, cells.CELL_VERSION_HISTORY_SQL),
     "salary_by_designation": (cells.salary_by_designation, cells.SALARY_BY_DESIGNATION_SQL),
     "sentence_word_count": (streams.sentence_word_count, streams.SENTENCE_WORD_COUNT_SQL),
