@@ -26,6 +26,8 @@ from sparkworks.llm import textscan as ts
 #: Most benchmark words in one broadcast hash set (about 100 bytes of memory each).
 BLOCK_WORDS = 500_000
 _SLOT_BITS = 22
+#: A word as a regular expression.
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 _SCAN_SCHEMA = ("doc_id long, key long, n_words long, spans array<struct<first:int,last:int>>, "
                 "items array<string>")
@@ -157,13 +159,15 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10,
                         spans_only: bool = False, id_col: str = "doc_id",
-                        text_col: str = "text") -> DataFrame:
+                        text_col: str = "text", shortest: int = 1) -> DataFrame:
     """The documents without benchmark passages, all their columns kept.
 
     By default a document that holds a benchmark window goes; with
     ``spans_only`` it stays and loses the text from the first to the last word
-    of each passage.
+    of each passage.  Items of fewer than ``shortest`` words remove nothing: a few
+    common words stand in many clean documents.
     """
+    benchmark = benchmark.where(F.regexp_count("text", F.lit(WORD)) >= shortest)
     schema, result = docs.schema, docs
     for items in _blocks(benchmark, "item_id", "text"):
         shared = docs.sparkSession.sparkContext.broadcast(items)

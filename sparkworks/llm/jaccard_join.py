@@ -258,6 +258,7 @@ def _first_scan(percent: int):
             least * (100 + percent) <= (1 + 100 / percent) * n[at] * (100 - percent))
         if left.any():
             yield _met("rest", key[at[left]], sets[at[left]], sets[at[left]], n[at[left]], place[at[left]])
+        ts.give_back_memory()
 
     return scan
 
@@ -281,6 +282,7 @@ def _second_scan(percent: int):
             pairs = np.unique(np.concatenate(found), axis=0)
             if len(pairs):
                 yield pa.record_batch({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])})
+        ts.give_back_memory()
 
     return scan
 
@@ -387,7 +389,21 @@ def _components(links: DataFrame) -> DataFrame:
 
 def remove_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id",
                            text_col: str = "text") -> DataFrame:
-    """One document of each near-duplicate group, that with the smallest id; all columns kept."""
-    copies = (near_duplicate_groups(docs, n, percent, id_col, text_col)
-              .where("doc_id != component_id").select(F.col("doc_id").alias("_copy")).distinct())
-    return docs.join(copies, docs[id_col] == F.col("_copy"), "left_anti")
+    """One document of each near-duplicate group, that with the smallest id; all columns kept.
+
+    Where rows repeat an id or have none, the first row as stored stays instead.
+    Documents without words are no copies and stay.
+    """
+    ids = docs.groupBy(id_col).agg(F.count(F.lit(1)).alias("_n"))
+    rows, key = docs, id_col
+    if not ids.where(F.col(id_col).isNull() | (F.col("_n") > 1)).isEmpty():
+        key = "_row"
+        while key in docs.columns:
+            key = f"_{key}"
+        path = scratch_path(docs.sparkSession, "numbered-documents")
+        numbered = docs.withColumn(key, F.monotonically_increasing_id())
+        numbered.write.parquet(path)
+        rows = docs.sparkSession.read.schema(numbered.schema).parquet(path)
+    copies = (near_duplicate_groups(rows, n, percent, key, text_col)
+              .where("doc_id != component_id").select(F.col("doc_id").alias(key)).distinct())
+    return rows.join(copies, key, "left_anti").select(*docs.columns)

@@ -10,7 +10,8 @@ its own seeded order.  The end of the prefix is found from token sums of hash
 ranges, so no leaf is sorted as a whole, however large it is.
 
 Null node names read as empty text; null and empty texts count no tokens.
-Leaves without tokens or with weight 0 give nothing.
+Leaves without tokens or with weight 0 give nothing.  Rows that repeat an id are
+documents of their own, drawn one after the other; which comes first is open.
 """
 
 from __future__ import annotations
@@ -69,38 +70,45 @@ def count_words(text_col: str = "text") -> Column:
 
 def mix_sources(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[tuple[str, ...], float],
                 share: float = 0.5, most_epochs: int = 4, seed: int = 0, tokens: Column | None = None,
-                id_col: str = "doc_id") -> DataFrame:
-    """Documents drawn to the target weights, one row per use, with the column ``_epoch`` added.
+                id_col: str = "doc_id", epoch_col: str | None = "_epoch") -> DataFrame:
+    """Documents drawn to the target weights, one row per use, numbered by ``epoch_col`` unless that is None.
 
     ``levels`` maps the names of the tree's levels, top first, to their
-    columns; ``share`` is the budget as a share of all tokens.
+    columns; ``share`` is the budget as a share of all tokens.  The documents keep
+    all their columns, so ``epoch_col`` must be a new name.
     """
-    spark = docs.sparkSession
-    names = [f"_level_{n}" for n in levels]
+    if epoch_col in docs.columns:
+        raise ValueError(f"the documents have a column {epoch_col} already")
+    spark, own = docs.sparkSession, "_mix"
+    while any(c.lower().startswith(own) for c in docs.columns):
+        own = f"_{own}"
+    words, whole, rest, place, band, end, before, total, uses, epoch = (
+        f"{own}_{n}" for n in ("words", "whole", "rest", "place", "band", "end", "before", "total", "uses", "epoch"))
+    names = [f"{own}_level_{n}" for n in levels]
     rows = docs.withColumns({n: F.coalesce(c.cast("string"), F.lit("")) for n, c in zip(names, levels.values())}
-                            | {"_tokens": count_words() if tokens is None else tokens})
+                            | {words: count_words() if tokens is None else tokens})
     # One row per leaf of the tree reaches the driver.
-    known = {tuple(r[n] for n in names): r["_sum"] for r in rows.groupBy(*names).agg(F.sum("_tokens").alias("_sum")).collect()}
+    known = {tuple(r[n] for n in names): r[total] for r in rows.groupBy(*names).agg(F.sum(words).alias(total)).collect()}
     budgets = leaf_budgets({k: v for k, v in known.items() if v}, weights, share * sum(known.values()), most_epochs) if any(known.values()) else {}
     plan = spark.createDataFrame(
         [(*leaf, int(part / known[leaf] + 1e-9), float(part - int(part / known[leaf] + 1e-9) * known[leaf])) for leaf, part in budgets.items()],
-        ", ".join([*(f"`{n}` string" for n in names), "_whole int", "_rest double"]))
-    place = F.xxhash64(F.lit(seed), F.col("_whole"), F.col(id_col))
-    drawn = rows.join(F.broadcast(plan), names).withColumn("_place", place).withColumn(
-        "_range", F.shiftrightunsigned("_place", 64 - _RANGE_BITS))
-
-    order = W.Window.partitionBy(*names).orderBy("_range")
-    ends = (drawn.groupBy(*names, "_rest", "_range").agg(F.sum("_tokens").alias("_sum"))
-            .withColumn("_before", F.sum("_sum").over(order) - F.col("_sum"))
-            .where("_before < _rest").groupBy(*names).agg(F.max("_range").alias("_end"), F.max("_before").alias("_before")))
+        ", ".join([*(f"`{n}` string" for n in names), f"{whole} int", f"{rest} double"]))
+    drawn = (rows.join(F.broadcast(plan), names).withColumn(place, F.xxhash64(F.lit(seed), F.col(whole), F.col(id_col)))
+             .withColumn(band, F.shiftrightunsigned(place, 64 - _RANGE_BITS)))
+
+    order = W.Window.partitionBy(*names).orderBy(band)
+    ends = (drawn.groupBy(*names, rest, band).agg(F.sum(words).alias(total))
+            .withColumn(before, F.sum(total).over(order) - F.col(total))
+            .where(F.col(before) < F.col(rest)).groupBy(*names).agg(F.max(band).alias(end), F.max(before).alias(before)))
     # One row per leaf again.
     drawn = drawn.join(F.broadcast(ends), names, "left")
-    inside = F.col("_range") < F.coalesce("_end", F.lit(-1))
-    within = W.Window.partitionBy(*names).orderBy(F.shiftrightunsigned("_place", 1), id_col).rowsBetween(W.Window.unboundedPreceding, 0)
-    at_end = (drawn.where(F.col("_range") == F.col("_end"))
-              .withColumn("_reached", F.col("_before") + F.sum("_tokens").over(within))
-              .withColumn("_uses", F.col("_whole") + (F.col("_reached") <= F.col("_rest")).cast("int")).drop("_reached"))
-    others = drawn.where(F.col("_end").isNull() | (F.col("_range") != F.col("_end"))).withColumn(
-        "_uses", F.col("_whole") + inside.cast("int"))
-    return (others.unionByName(at_end).where("_uses > 0")
-            .select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("_uses"))).alias("_epoch")))
+    inside = F.col(band) < F.coalesce(end, F.lit(-1))
+    within = W.Window.partitionBy(*names).orderBy(F.shiftrightunsigned(place, 1), id_col).rowsBetween(W.Window.unboundedPreceding, 0)
+    at_end = (drawn.where(F.col(band) == F.col(end))
+              .withColumn(total, F.col(before) + F.sum(words).over(within))
+              .withColumn(uses, F.col(whole) + (F.col(total) <= F.col(rest)).cast("int")).drop(total))
+    others = drawn.where(F.col(end).isNull() | (F.col(band) != F.col(end))).withColumn(
+        uses, F.col(whole) + inside.cast("int"))
+    found = others.unionByName(at_end).where(F.col(uses) > 0).select(
+        *docs.columns, F.explode(F.sequence(F.lit(1), F.col(uses))).alias(epoch))
+    return found.withColumnRenamed(epoch, epoch_col) if epoch_col else found.drop(epoch)

@@ -91,15 +91,16 @@ MIX_WEIGHTS = {("crawl",): 0.4, ("curated",): 0.6} | {
 END_ID = 2
 
 
-def mix(docs: DataFrame) -> DataFrame:
+def mix(docs: DataFrame, epoch_col: str | None = None) -> DataFrame:
     """As many words as the corpus has, drawn to ``MIX_WEIGHTS``; the first source is the crawl."""
     domain = F.when(F.col("source") == "src0", "crawl").otherwise("curated")
-    return mixing.mix_sources(docs, {"domain": domain, "lang": F.col("lang"), "source": F.col("source")}, MIX_WEIGHTS, share=1.0)
+    return mixing.mix_sources(docs, {"domain": domain, "lang": F.col("lang"), "source": F.col("source")}, MIX_WEIGHTS,
+                              share=1.0, epoch_col=epoch_col)
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents drawn to the target weights, one row per use."""
-    return mix(_table(spark, data_dir, "documents")).select("doc_id", "lang", "source", "n_chars", F.col("_epoch").alias("epoch"))
+    return mix(_table(spark, data_dir, "documents"), "epoch").select("doc_id", "lang", "source", "n_chars", "epoch")
 
 
 def store_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

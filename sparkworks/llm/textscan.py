@@ -8,6 +8,7 @@ about a megabyte, which bounds a task's memory; a longer text is a slice of its
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -86,9 +87,22 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system: workers live on after a task, beside those of other stages."""
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
                 max_bytes: int = SLICE_BYTES) -> Iterator[Slice]:
-    """Cut record batches into slices of at most ``max_bytes`` of text; null reads as empty."""
+    """Cut record batches into slices of at most ``max_bytes`` of text; null reads as empty.
+
+    Freed memory is given back at the end.
+    """
     for batch in batches:
         texts = batch.column(column).cast(pa.large_binary())
         texts = pc.fill_null(texts, b"") if texts.null_count else texts
@@ -102,6 +116,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
             j = max(i + 1, int(np.searchsorted(ends, ends[i] + max_bytes, "right")) - 1)
             yield Slice(batch.slice(i, j - i), data[ends[i]:ends[j]], ends[i:j + 1] - ends[i])
             i = j
+    give_back_memory()
 
 
 def split_words(data: np.ndarray, bounds: np.ndarray, word_bytes: np.ndarray,

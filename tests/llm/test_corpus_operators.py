@@ -284,16 +284,52 @@ def test_budget_goes_to_siblings_first():
 
 def test_mixing_meets_budgets(spark):
     rows = [(i, "one two three", "ab"[i % 10 == 0], 1) for i in range(3000)] + [(9000, None, None, None)]
-    docs = spark.createDataFrame(rows, DOCS).withColumn("_uses", F.lit(1))
-    weights = {("a",): 0.5, ("b",): 0.5}
-    drawn = mixing.mix_sources(docs.drop("_uses"), {"source": F.col("source")}, weights, share=0.4, seed=1)
-    counts = Counter(r.source for r in drawn.collect())
-    assert counts == {"a": 600, "b": 600}
-    uses = Counter(r.doc_id for r in drawn.collect() if r.source == "b")
-    assert set(uses.values()) <= {2, 3} or set(uses.values()) == {2}
-    assert {tuple(r) for r in drawn.collect()} == {tuple(r) for r in mixing.mix_sources(
-        docs.drop("_uses"), {"source": F.col("source")}, weights, share=0.4, seed=1).collect()}
-    assert mixing.mix_sources(docs.limit(0).drop("_uses"), {"source": F.col("source")}, weights).count() == 0
+    docs = spark.createDataFrame(rows, DOCS)
+    weights, level = {("a",): 0.5, ("b",): 0.5}, {"source": F.col("source")}
+    drawn = mixing.mix_sources(docs, level, weights, share=0.4, seed=1).collect()
+    assert Counter(r.source for r in drawn) == {"a": 600, "b": 600}
+    assert set(Counter(r.doc_id for r in drawn if r.source == "b").values()) == {2}
+    assert set(drawn) == set(mixing.mix_sources(docs, level, weights, share=0.4, seed=1).collect())
+    assert mixing.mix_sources(docs.limit(0), level, weights).count() == 0
+    # Columns named like those that mixing works with come back as they were.
+    own = {n: F.lit(99) for n in ("_uses", "_rest", "_epoch", "_mix_uses", "_tokens", "_range", "_Mix")}
+    same = mixing.mix_sources(docs.withColumns(own), level, weights, share=0.4, seed=1, epoch_col="use").collect()
+    assert {tuple(r) for r in same} == {(*r[:-1], *[99] * len(own), r[-1]) for r in drawn}
+    with pytest.raises(ValueError):
+        mixing.mix_sources(docs.withColumns(own), level, weights)
+
+
+def draw(rows: list[tuple], weights: dict, share: float, most: int) -> dict[str, tuple[float, int]]:
+    """Words due and words in all of each source, with weights shared out by plain steps of one word."""
+    room = Counter()
+    for _, text, source, _ in rows:
+        room[source or ""] += len((text or "").split())
+    due, left = dict.fromkeys(room, 0.0), share * sum(room.values())
+    while left > 1e-6:
+        open_ = [s for s in room if weights.get((s,), 1.0) > 0 and due[s] < room[s] * most - 1e-9]
+        if not open_:
+            break
+        total, step = sum(weights.get((s,), 1.0) for s in open_), min(left, 0.5)
+        for s in open_:
+            part = min(step * weights.get((s,), 1.0) / total, room[s] * most - due[s])
+            due[s] += part
+            left -= part
+    return {s: (due[s], room[s]) for s in room}
+
+
+@pytest.mark.parametrize("share", [0.3, 1.0, 3.0])
+def test_every_source_gets_its_words_in_whole_epochs(spark, share):
+    rng = random.Random(11)
+    rows = [(i % 170, sentence(rng, rng.randint(0, 9)), rng.choice(["a", "a", "a", "b", "c", None]), i) for i in range(180)]
+    weights = {("a",): 1.0, ("b",): 4.0, ("c",): 0.0}
+    drawn = mixing.mix_sources(spark.createDataFrame(rows, DOCS), {"source": F.col("source")}, weights, share, 3).collect()
+    for source, (due, room) in draw(rows, weights, share, 3).items():
+        uses = Counter(r.n for r in drawn if (r.source or "") == source)
+        words_drawn = sum(len(r.text.split()) for r in drawn if (r.source or "") == source)
+        # The last epoch ends before the document that would pass the budget.
+        assert due - 10 <= words_drawn <= due + 1
+        own = [n for _, t, s, n in rows if (s or "") == source and due > 0]
+        assert {uses[n] for n in own} <= {int(due / room + 1e-6), int(due / room + 1e-6) + 1}
 
 
 def test_mix_draws_as_many_words_as_the_corpus_has(spark):
