@@ -25,13 +25,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents without ten-word passages of the benchmark."""
-    return decontaminate.remove_contaminated(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"), window=10)
+    """Keep the documents without ten-word passages of the benchmark; shorter items tell nothing."""
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return decontaminate.remove_contaminated(docs, benchmark, window=10, shortest=10)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Draw documents to the target weights of domains, languages and sources."""
-    return queries.mix(docs).select(*docs.columns)
+    return queries.mix(docs)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
