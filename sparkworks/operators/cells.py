@@ -43,7 +43,7 @@ from sparkworks.operators.joins import bounded_broadcast
 CREATED, EXISTS, INVALID = "created", "exists", "invalid"
 UNKNOWN_TABLE, UNKNOWN_FAMILY = "unknown_table", "unknown_family"
 # Buckets of a store: size them so that one bucket of live cells is a few
-# hundred MB (see ``buckets_for``); every bucket is written by one task.
+# hundred MB (see ``buckets_for``); small buckets are written together.
 DEFAULT_BUCKETS = 16
 # A cell's versions are followed in slices of this many milliseconds.
 VERSION_SLICE_MS = 3_600_000
@@ -153,15 +153,12 @@ class CellStore:
         return self.spark.createDataFrame([], schema)
 
     def bucket_of(self, row_key: Column) -> Column:
-        """The row key's bucket: the Murmur3 hash Spark's hash partitioner uses.
-
-        ``repartition(buckets, "row_key")`` therefore sends each bucket to
-        exactly one task, which writes one file per table and family.
-        """
+        """The row key's bucket."""
         return F.pmod(F.hash(row_key), F.lit(self.buckets)).cast("int")
 
     def _by_bucket(self, cells: DataFrame) -> DataFrame:
-        return cells.repartition(self.buckets, "row_key")
+        """Cells dealt by stored partition: small ones share a task, and large ones are split."""
+        return cells.hint("rebalance", *PARTITIONS)
 
     # -- catalog --------------------------------------------------------------
     def tables(self) -> DataFrame:
