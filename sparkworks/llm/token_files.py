@@ -35,6 +35,10 @@ CACHED_WORDS = 1_000_000
 #: Most files whose offsets are sent to all tasks; more are joined by a shuffle.
 BROADCAST_FILES = 1_000_000
 
+#: Stands between words tokenized together, if it is one id; words that hold it are tokenized one by one.
+_MARK = "\x01"
+_JOINED = 64
+
 _SCHEMA = "shard int, file int, doc_ids array<long>, lengths array<int>, data binary"
 
 
@@ -49,6 +53,8 @@ class WordTokenizer:
     def __init__(self, definition: str, end_id: int):
         self.tokenizer = Tokenizer.from_str(definition)
         self.end = np.array([end_id], np.uint16)
+        mark = self._flat([_MARK])[0]
+        self.mark = mark[0] if len(mark) == 1 else None
         self.forget()
 
     def forget(self) -> None:
@@ -57,13 +63,28 @@ class WordTokenizer:
 
     def learn(self, codes: np.ndarray, texts: list[str]) -> None:
         """Tokenize new words, given with their hashes in ascending order."""
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        ids, sizes = self._tokenize(texts)
         at = np.searchsorted(self.codes, codes)
         self.codes = np.insert(self.codes, at, codes)
-        self.places = np.insert(self.places, at, np.arange(len(found)) + len(self.bounds) - 1)
+        self.places = np.insert(self.places, at, np.arange(len(sizes)) + len(self.bounds) - 1)
         self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(sizes)])
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint16, sizes.sum())])
+        self.ids = np.concatenate([self.ids, ids])
+
+    def _tokenize(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words and the number of ids of each."""
+        if self.mark is not None:
+            # One call for many words costs less than one for each; marks tell them apart again.
+            joined = [f" {_MARK} ".join(texts[i:i + _JOINED]) + f" {_MARK}" for i in range(0, len(texts), _JOINED)]
+            ids = self._flat(joined)[0]
+            ends = np.flatnonzero(ids == self.mark)
+            if len(ends) == len(texts):
+                return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        return self._flat(texts)
+
+    def _flat(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.uint16, sizes.sum()), sizes
 
     def encode(self, part: ts.Slice) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all rows, each with the end id, and the number of ids of each row."""
