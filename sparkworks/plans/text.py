@@ -1,6 +1,7 @@
 """Jobs over the title corpus: counts, rankings, statistics, samples and sketches.
 
-Tables read: ``title_lines(line_no, text)`` and ``stop_words(word)``.
+Tables read: ``title_lines(line_no, text)`` and ``stop_words(word)``; title
+mentions are looked for in ``stream_lines(text)``.
 """
 
 from __future__ import annotations
@@ -17,9 +18,9 @@ from sparkworks.functions.text import (
     delimiter_pattern,
     title_words,
 )
-from sparkworks.operators import sampling, search, sketches, words
+from sparkworks.operators import mentions, sampling, search, sketches, words
 from sparkworks.session import scratch_path
-from sparkworks.sources.tables import read_table, read_text_table
+from sparkworks.sources.tables import read_table, read_text_table, spread
 from sparkworks.sources.text_files import (
     distinct_characters,
     read_delimiters,
@@ -159,6 +160,23 @@ def search_titles(spark: SparkSession, data_dir: str, searches: Iterable[str] =
     return search.search(spark, index, list(searches), found_words, n)
 
 
+def title_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the sentence files mention each title: title, mentions, sentences.
+
+    Titles and sentences are compared by their normalised words, stop words
+    included; a title never spans two lines of a text.
+    """
+    def lines(texts: DataFrame, *keep: str) -> DataFrame:
+        return (texts.select(*keep, F.posexplode(F.split("text", r"[\r\n]+")).alias("line", "content"))
+                .select(*keep, "line", title_words(F.col("content"), stop_words=None).alias("words")))
+
+    # Numbered as read, before any shuffle, so that a repeated task gives the same numbers.
+    sentences = spread(read_table(spark, data_dir, "stream_lines", "text")
+                       .withColumn("text_id", F.monotonically_increasing_id()))
+    found = mentions.count_mentions(lines(sentences, "text_id"), lines(_titles(spark, data_dir)))
+    return found.select(F.col("phrase").alias("title"), "mentions", F.col("texts").alias("sentences"))
+
+
 def title_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, lines without a word, tokens, distinct words and words seen once."""
     return words.vocabulary(_titles(spark, data_dir), title_words(F.col("text")))
@@ -272,6 +290,19 @@ WITH a AS (SELECT line_no, {_SQL_BATCH_WORDS} AS ws FROM title_lines)
 SELECT line_no, CAST(generate_subscripts(ws, 1) - 1 AS INTEGER) AS pos, unnest(ws) AS word FROM a
 """
 
+TITLE_MENTIONS_SQL = f"""
+WITH t AS (SELECT DISTINCT {_SQL_TITLE_WORDS} AS ws FROM
+           (SELECT unnest(regexp_split_to_array(text, '[\\r\\n]+')) AS text FROM title_lines)),
+s AS (SELECT id, {_SQL_TITLE_WORDS} AS ws FROM
+      (SELECT id, unnest(regexp_split_to_array(text, '[\\r\\n]+')) AS text FROM
+       (SELECT row_number() OVER () AS id, text FROM stream_lines))),
+p AS (SELECT id, ws, unnest(range(1, len(ws) + 1)) AS i FROM s),
+r AS (SELECT id, ws[i:i + n - 1] AS ws FROM p, (SELECT DISTINCT len(ws) AS n FROM t WHERE len(ws) > 0)
+      WHERE i + n - 1 <= len(p.ws))
+SELECT array_to_string(ws, ' ') AS title, count(*) AS mentions, count(DISTINCT id) AS sentences
+FROM r JOIN t USING (ws) GROUP BY ws
+"""
+
 SEARCH_TITLES_SQL = f"""
 WITH t AS (SELECT min(line_no) AS line_no, text, {_SQL_BATCH_WORDS} AS ws FROM title_lines
            WHERE text IS NOT NULL GROUP BY text),

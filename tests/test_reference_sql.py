@@ -19,6 +19,7 @@ CASES = {
     "top_title_statistics": (text.top_title_statistics, text.TOP_TITLE_STATISTICS_SQL),
     "top_words": (text.top_words, text.TOP_WORDS_SQL),
     "title_tokens": (text.title_tokens, text.TITLE_TOKENS_SQL),
+    "title_mentions": (text.title_mentions, text.TITLE_MENTIONS_SQL),
     "title_vocabulary": (text.title_vocabulary, text.TITLE_VOCABULARY_SQL),
     "sample_title_lines": (text.sample_title_lines, text.SAMPLE_TITLE_LINES_SQL),
     "sampled_top_words": (text.sampled_top_words, text.SAMPLED_TOP_WORDS_SQL),
