@@ -3,7 +3,9 @@
 A side list (stop words, a league, drawn positions, declared families) is
 usually tiny, but nothing stops a user from passing a large one.  The check
 reads at most ``max_rows + 1`` rows of the side, so it costs almost nothing,
-and a side above the bound falls back to an ordinary shuffle join.
+and a side above the bound falls back to an ordinary shuffle join.  That join
+is asked for by a hint: Spark would otherwise broadcast the other table when it
+takes that for small, and it takes exploded rows for as small as their source.
 """
 
 from __future__ import annotations
@@ -21,8 +23,8 @@ def fits_broadcast(side: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> b
 
 
 def bounded_broadcast(side: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """The side with a broadcast hint if its size is within the bound, else as is."""
-    return F.broadcast(side) if fits_broadcast(side, max_rows) else side
+    """The side with a broadcast hint if its size is within the bound, else one for a shuffle join."""
+    return F.broadcast(side) if fits_broadcast(side, max_rows) else side.hint("merge")
 
 
 def join_small(big: DataFrame, side: DataFrame, on: str | list[str] | Column,

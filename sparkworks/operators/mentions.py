@@ -63,4 +63,4 @@ def count_mentions(lines: DataFrame, phrases: DataFrame) -> DataFrame:
             .where("found = parts").select("id", "text_id"))
     counts = (short.unionByName(long).groupBy("id", "text_id").agg(F.count(F.lit(1)).alias("n"))
               .groupBy("id").agg(F.sum("n").alias("mentions"), F.count(F.lit(1)).alias("texts")))
-    return known.join(counts, "id").select(F.array_join("words", " ").alias("phrase"), "mentions", "texts")
+    return known.hint("merge").join(counts, "id").select(F.array_join("words", " ").alias("phrase"), "mentions", "texts")

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from sparkworks.operators import graph, links, sketches, words
+from sparkworks.operators import graph, joins, links, sketches, words
 from sparkworks.plans import ml, text
 
 
@@ -35,6 +36,13 @@ def test_hot_centre_of_a_star_is_split(spark, split_small_partitions):
     assert "skew=true" in _plan(star)
 
 
+def test_nothing_is_broadcast_when_the_side_is_above_the_bound(spark):
+    runs = spark.range(3).select(F.explode(F.sequence(F.lit(0), F.lit(9))).alias("id"))
+    joined = joins.join_small(runs, spark.range(5), "id", max_rows=4)
+    assert joined.count() == 15 and "Broadcast" not in _plan(joined)
+    assert "Broadcast" in _plan(joins.join_small(runs, spark.range(5), "id", max_rows=5))
+
+
 def test_one_row_per_word_and_page_enters_the_side_join(spark):
     edges = spark.createDataFrame([(i, 7) for i in range(50)] + [(1, 8)], "src long, dst long")
     members = spark.createDataFrame([(7,), (9,)], "id long")
