@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkworks.operators.graph import LINKS_PER_PART, NotConvergedError, _at_parts, _split_links
+from sparkworks.operators.graph import LINKS_PER_PART, NotConvergedError, _along, _split_links
 from sparkworks.operators.joins import bounded_broadcast
 from sparkworks.session import checkpoint_dir
 
@@ -39,7 +39,7 @@ def _settle(links: DataFrame, values: DataFrame, step: Callable[[DataFrame], Dat
     before = None
     for _ in range(max_rounds):
         for _ in range(STEPS_PER_ROUND):
-            state = step(_at_parts(state).join(flow, ["src", "part"]))
+            state = step(_along(state, flow))
         state = state.checkpoint()
         now = state.agg(total).first()[0]
         if now == before:
@@ -146,22 +146,47 @@ def core_numbers(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1000,
     """The greatest k for which a vertex is in a set whose members have k neighbours in it: (id, core).
 
     Vertices start with their number of neighbours.  Then each takes the greatest
-    k for which k neighbours have at least k, until nothing changes.
+    k for which k neighbours have at least k, until nothing changes.  Values below
+    all that fell in the last step are final, and no vertex above needs those
+    neighbours.  So the search goes on without them once they are the majority.
     """
     checkpoint_dir(edges.sparkSession)
     links = _both_ways(neighbour_pairs(edges)).checkpoint()
-    degrees = links.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("value"))
+    values = links.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("value")).checkpoint()
+    # A link to itself tells a vertex its own value of the step before.
+    links = links.unionByName(values.select(F.col("id").alias("src"), F.col("id").alias("dst")))
     from_above = Window.partitionBy("id").orderBy(F.col("value").desc())
+    own = F.col("src") == F.col("dst")
 
     def lower(arrived: DataFrame) -> DataFrame:
         # One row per vertex and value, so a hot vertex has few.
         counts = arrived.groupBy(F.col("dst").alias("id"), "value").agg(
-            F.count(F.lit(1)).alias("_n"), F.max("parts").alias("parts"))
+            F.count_if(~own).alias("_n"), F.max(F.when(own, F.col("value"))).alias("before"), F.max("parts").alias("parts"))
         return (counts.withColumn("_n", F.sum("_n").over(from_above)).groupBy("id")
-                .agg(F.max(F.least("value", "_n")).alias("value"), F.max("parts").alias("parts")))
+                .agg(F.max(F.least("value", "_n")).alias("value"), F.max("parts").alias("parts"), F.max("before").alias("before")))
 
-    cores = _settle(links, degrees, lower, max_rounds, links_per_part)
-    return vertices.select("id").join(cores, "id", "left").select("id", F.coalesce("value", F.lit(0)).alias("core"))
+    final, size, flow = values.limit(0), values.count(), None
+    for _ in range(max_rounds):
+        if flow is None:
+            flow, hot = _split_links(links, links_per_part)
+            state = values.join(bounded_broadcast(hot), "id", "left").select(
+                "id", "value", F.coalesce("parts", F.lit(1)).alias("parts"))
+        for _ in range(STEPS_PER_ROUND):
+            state = lower(_along(state.select("id", "value", "parts"), flow))
+        state = state.checkpoint()
+        fell = state.where("value < before").agg(F.min("value")).first()[0]
+        if fell is None:
+            cores = final.unionByName(state.select("id", "value"))
+            return vertices.select("id").join(cores, "id", "left").select("id", F.coalesce("value", F.lit(0)).alias("core"))
+        values = state.where(F.col("value") >= fell).select("id", "value")
+        left = values.count()
+        if 2 * left <= size:
+            final, size = final.unionByName(state.where(F.col("value") < fell).select("id", "value")), left
+            links = (flow.select("src", F.inline("links")).select("src", "dst")
+                     .join(values.select(F.col("id").alias("src")), "src", "left_semi")
+                     .join(values.select(F.col("id").alias("dst")), "dst", "left_semi").checkpoint())
+            flow = None
+    raise NotConvergedError(f"core numbers did not settle in {max_rounds} rounds")
 
 
 def reach(vertices: DataFrame, edges: DataFrame, hops: int, sketch_bits: int = REACH_SKETCH_BITS,
@@ -178,6 +203,6 @@ def reach(vertices: DataFrame, edges: DataFrame, hops: int, sketch_bits: int = R
     state = (vertices.groupBy("id").agg(F.hll_sketch_agg("id", F.lit(sketch_bits)).alias("seen"))
              .join(bounded_broadcast(hot), "id", "left").withColumn("parts", F.coalesce("parts", F.lit(1))))
     for _ in range(hops):
-        state = _at_parts(state).join(flow, ["src", "part"]).groupBy(F.col("dst").alias("id")).agg(
+        state = _along(state, flow).groupBy(F.col("dst").alias("id")).agg(
             F.hll_union_agg("seen").alias("seen"), F.max("parts").alias("parts")).checkpoint()
     return state.select("id", F.hll_sketch_estimate("seen").alias("pages"))

@@ -67,6 +67,24 @@ def test_core_numbers(case):
     assert pairs_of(structure.core_numbers(v, e, links_per_part=3)) == expected
 
 
+def test_the_search_for_cores_goes_on_without_settled_vertices(spark, monkeypatch):
+    searched, split = [], structure._split_links
+
+    def noted(links, links_per_part):
+        searched.append(links.count())
+        return split(links, links_per_part)
+
+    monkeypatch.setattr(structure, "_split_links", noted)
+    # 400 pages with one neighbour each beside a long ladder, whose cores settle late.
+    pairs = [(1000 + 2 * i, 1001 + 2 * i) for i in range(200)] + [(i, i + d) for i in range(60) for d in (1, 2)]
+    pairs += [(i, i + 1) for i in range(2000, 2003)]
+    vertices = {v for p in pairs for v in p}
+    found = pairs_of(structure.core_numbers(spark.createDataFrame([(v,) for v in vertices], "id long"),
+                                            spark.createDataFrame(pairs, "src long, dst long")))
+    assert found == {v: 2 if v < 61 else 1 for v in vertices}
+    assert len(searched) > 1 and searched[-1] < searched[0] / 2
+
+
 def test_reach_within_the_stated_error(case):
     vertices, edges, v, e = case
     for row in structure.reach(v, e, 3, links_per_part=3).collect():
@@ -91,6 +109,7 @@ def test_links_of_a_hot_page_are_split(spark):
     assert [tuple(r) for r in hot.collect()] == [(0, 40)]
     sizes = stored.groupBy("src", "part").count().agg({"count": "max"}).first()[0]
     assert sizes < 200
+    assert max(len(r.links) for r in stored.collect()) < 200
     distances = pairs_of(graph.shortest_paths(vertices, edges, 5000, links_per_part=100))
     assert (distances[0], distances[17], distances[4500]) == (1, 2, None)
     whole = pairs_of(graph.page_rank(vertices, edges))
