@@ -42,6 +42,12 @@ def test_scores_solve_the_equation(spark, name):
     np.testing.assert_allclose([got[i] for i in range(n)], dense_scores(n, edges, 0.85), rtol=1e-3)
 
 
+def test_amounts_far_below_the_tolerance_wait(spark):
+    n, edges = GRAPHS["star"]
+    scores = graph.page_rank(spark.range(n), spark.createDataFrame(edges, "src long, dst long"), tolerance=8.0).collect()
+    assert [r.score for r in scores] == pytest.approx([1 / n] * n)
+
+
 def test_no_vertices_give_no_rows(spark):
     none = spark.createDataFrame([], "src long, dst long")
     assert graph.page_rank(spark.range(0), none).collect() == []
