@@ -3,7 +3,7 @@
 Values travel along links in rounds, as in :mod:`sparkworks.operators.graph`: links
 are stored once by source, those of a hot source in several parts, and a round
 shuffles one value per vertex and partition.  Several steps share a plan, and its
-result is checkpointed.  Loops end at a fixed point, which a falling sum shows, and
+result is checkpointed.  Loops end at a fixed point, when a step changes nothing, and
 raise if a round cap is reached, so a partial answer is never returned.
 
 Edges have ``src`` and ``dst``, vertices an ``id``.
@@ -11,94 +11,109 @@ Edges have ``src`` and ``dst``, vertices an ``id``.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkworks.operators.graph import LINKS_PER_PART, NotConvergedError, _along, _split_links
+from sparkworks.operators.graph import LINKS_PER_PART, NotConvergedError, _along, _at_parts, _split_links
 from sparkworks.operators.joins import bounded_broadcast
 from sparkworks.session import checkpoint_dir
 
 STEPS_PER_ROUND = 4
+#: Vertices from which the search for large components starts.
+HUBS = 100
 #: A sketch of 2^11 registers: a standard error of about 2.3 per cent.
 REACH_SKETCH_BITS = 11
 
 
-def _settle(links: DataFrame, values: DataFrame, step: Callable[[DataFrame], DataFrame], max_rounds: int,
-            links_per_part: int) -> DataFrame:
-    """Let ``step`` lower the ``value`` of each vertex until nothing changes: (id, value).
+def _smallest_leading_here(links: DataFrame, starts: DataFrame, max_rounds: int, links_per_part: int) -> DataFrame:
+    """The smallest value among the starts from which links lead to each vertex, itself included: (id, value).
 
-    ``step`` gets the links, each with the value of its source, and returns id,
-    value and parts of the vertices they lead to.
+    Vertices that no start leads to have no row.  Only those whose value is new pass
+    it on, so a link carries far fewer values than there are steps.
     """
-    flow, hot = _split_links(links, links_per_part)
-    state = values.join(bounded_broadcast(hot), "id", "left").select(
-        "id", F.col("value").cast("bigint").alias("value"), F.coalesce("parts", F.lit(1)).alias("parts"))
-    total = F.sum(F.col("value").cast("decimal(38,0)"))
-    before = None
+    ends = links.select(F.explode(F.array("src", "dst")).alias("src")).distinct()
+    # A link to itself keeps a vertex's own value through each step.
+    flow, hot = _split_links(links.select("src", "dst").unionByName(ends.withColumn("dst", F.col("src"))), links_per_part)
+    state = starts.join(bounded_broadcast(hot), "id", "left").select(
+        "id", "value", F.coalesce("parts", F.lit(1)).alias("parts"), F.lit(True).alias("new"))
+    own = F.col("src") == F.col("dst")
+    only_itself = F.array(F.struct(F.col("src").alias("dst"), F.col("own_parts").alias("parts")))
     for _ in range(max_rounds):
         for _ in range(STEPS_PER_ROUND):
-            state = step(_along(state, flow))
+            starts = _at_parts(state.withColumn("own_parts", F.col("parts"))).hint("shuffle_hash")
+            arrived = (starts.join(flow, ["src", "part"])
+                       .select("src", "value", F.inline(F.when(F.col("new"), F.col("links")).otherwise(only_itself)))
+                       .groupBy(F.col("dst").alias("id"))
+                       .agg(F.min("value").alias("value"), F.min(F.when(own, F.col("value"))).alias("before"),
+                            F.max("parts").alias("parts")))
+            state = arrived.select("id", "value", "parts", (F.col("before").isNull() | (F.col("value") < F.col("before"))).alias("new"))
         state = state.checkpoint()
-        now = state.agg(total).first()[0]
-        if now == before:
+        if state.where("new").isEmpty():
             return state.select("id", "value")
-        before = now
     raise NotConvergedError(f"values did not settle in {max_rounds} rounds")
 
 
-def _smallest_leading_here(links: DataFrame, values: DataFrame, max_rounds: int, links_per_part: int) -> DataFrame:
-    """The smallest value among the vertices from which links lead to each vertex, its own included."""
-    own = values.select(F.col("id").alias("src"), F.col("id").alias("dst"))
-    return _settle(links.select("src", "dst").unionByName(own), values, lambda arrived: arrived.groupBy(
-        F.col("dst").alias("id")).agg(F.min("value").alias("value"), F.max("parts").alias("parts")),
-        max_rounds, links_per_part)
+def _on_circles(links: DataFrame, max_rounds: int, least_share: float = 0.0) -> DataFrame:
+    """Links less those of vertices that no link leads to, or none leaves, again and again.
 
-
-def _on_circles(links: DataFrame, max_rounds: int) -> DataFrame:
-    """Links less those of vertices that no link leads to, or none leaves, again and again."""
+    Ends once a pass takes away no more than ``least_share`` of the links.
+    """
     n = links.count()
     for _ in range(max_rounds):
         entered = links.select(F.col("dst").alias("src")).distinct()
         left = links.select(F.col("src").alias("dst")).distinct()
         links = links.join(entered, "src", "left_semi").join(left, "dst", "left_semi").checkpoint()
         before, n = n, links.count()
-        if n == before:
+        if before - n <= least_share * before:
             return links
     raise NotConvergedError(f"trimming did not finish in {max_rounds} rounds")
 
 
+def _hubs(links: DataFrame) -> DataFrame:
+    """Vertices with many links both to and from them, numbered from 0 by how many: (id, value)."""
+    ends = links.select(F.inline(F.array(
+        F.struct(F.col("src").alias("id"), F.lit(1).alias("_out"), F.lit(0).alias("_in")),
+        F.struct(F.col("dst").alias("id"), F.lit(0).alias("_out"), F.lit(1).alias("_in")))))
+    both = ends.groupBy("id").agg((F.sum("_out").cast("double") * F.sum("_in")).alias("_n"))
+    top = both.orderBy(F.desc("_n"), "id").limit(HUBS)
+    return top.select("id", (F.row_number().over(Window.orderBy(F.desc("_n"), "id")) - 1).cast("bigint").alias("value")).checkpoint()
+
+
 def strongly_connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1000,
                                   links_per_part: int = LINKS_PER_PART) -> DataFrame:
     """Label each vertex with the smallest id among those it reaches and is reached from: (id, component).
 
-    Every vertex takes the smallest id that leads to it as its colour.  Those of
-    a colour that lead back to that id are its component.  The rest goes on with
-    the links inside one colour, since no component has two.
+    Every vertex takes the smallest value that leads to it as its colour.  Those of
+    a colour that lead back to where it started are a component.  The rest goes on
+    with the links inside one colour, since no component has two.
+
+    At first only hubs have a value.  They lie in the large components, which are so
+    found while each link carries few values.  Then every vertex starts with its id.
     """
     checkpoint_dir(edges.sparkSession)
     links = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct().checkpoint()
     labels = links.select(F.col("src").alias("id"), F.col("src").alias("component")).limit(0)
-    for _ in range(max_rounds):
-        links = _on_circles(links, max_rounds)
+    for i in range(max_rounds):
+        # What hangs on the large components is dropped more cheaply once they are gone.
+        links = _on_circles(links, max_rounds, 0.0 if i else 0.1)
         if links.isEmpty():
             return vertices.select("id").join(labels, "id", "left").select(
                 "id", F.coalesce("component", "id").alias("component"))
-        ids = links.select(F.col("src").alias("id")).distinct()
-        colours = _smallest_leading_here(links, ids.withColumn("value", F.col("id")), max_rounds, links_per_part)
+        starts = links.select(F.col("src").alias("id"), F.col("src").alias("value")).distinct() if i else _hubs(links)
+        colours = _smallest_leading_here(links, starts, max_rounds, links_per_part)
 
         def coloured(end: str) -> DataFrame:
             return colours.select(F.col("id").alias(end), F.col("value").alias(f"_{end}"))
 
-        inside = (links.join(coloured("src"), "src").join(coloured("dst"), "dst")
-                  .where(F.col("_src") == F.col("_dst")).select("src", "dst").checkpoint())
-        back = inside.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-        # 0 for the colour's own vertex travels back along the links.
-        marks = colours.select("id", (F.col("id") != F.col("value")).cast("bigint").alias("value"))
-        found = _smallest_leading_here(back, marks, max_rounds, links_per_part).where("value = 0").select("id")
-        labels = labels.unionByName(colours.join(found, "id").select("id", F.col("value").alias("component"))).checkpoint()
-        links = (inside.join(found.select(F.col("id").alias("src")), "src", "left_anti")
+        inside = (links.join(coloured("src"), "src", "left").join(coloured("dst"), "dst", "left")
+                  .where(F.col("_src").eqNullSafe(F.col("_dst"))).checkpoint())
+        back = inside.where("_src IS NOT NULL").select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+        found = _smallest_leading_here(back, colours.join(starts, ["id", "value"]), max_rounds, links_per_part)
+        if not i:
+            smallest = found.groupBy("value").agg(F.min("id").alias("_least"))
+            found = found.join(F.broadcast(smallest), "value").select("id", F.col("_least").alias("value"))
+        labels = labels.unionByName(found.select("id", F.col("value").alias("component"))).checkpoint()
+        links = (inside.select("src", "dst").join(found.select(F.col("id").alias("src")), "src", "left_anti")
                  .join(found.select(F.col("id").alias("dst")), "dst", "left_anti").checkpoint())
     raise NotConvergedError(f"components did not settle in {max_rounds} rounds")
 

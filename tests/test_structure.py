@@ -47,6 +47,30 @@ def test_strongly_connected_components(case):
     assert pairs_of(structure.strongly_connected_components(v, e, links_per_part=3)) == expected
 
 
+def test_components_without_a_hub_are_found_by_their_ids(spark, monkeypatch):
+    monkeypatch.setattr(structure, "HUBS", 1)
+    circles = [(10 * c + i, 10 * c + (i + 1) % 4) for c in range(3) for i in range(4)]
+    edges = spark.createDataFrame([*circles, (1, 12), (22, 13)], "src long, dst long")
+    found = pairs_of(structure.strongly_connected_components(edges.selectExpr("src as id").distinct(), edges))
+    assert found == {a: a // 10 * 10 for a, _ in circles}
+
+
+def test_a_tail_is_trimmed_after_the_large_component_is_gone(spark, monkeypatch):
+    kept, trim = [], structure._on_circles
+
+    def noted(links, *args):
+        links = trim(links, *args)
+        kept.append(links.count())
+        return links
+
+    monkeypatch.setattr(structure, "_on_circles", noted)
+    dense = [(a, b) for a in range(20) for b in range(20) if a != b]
+    edges = spark.createDataFrame([*dense, (0, 20), *((i, i + 1) for i in range(20, 31))], "src long, dst long")
+    found = pairs_of(structure.strongly_connected_components(spark.range(32), edges))
+    assert found == {i: 0 if i < 20 else i for i in range(32)}
+    assert kept == [len(dense) + 11, 0]
+
+
 def test_triangles(case):
     vertices, edges, v, e = case
     near = neighbours(vertices, edges)
