@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from sparkworks.llm import range_coder, token_files
+from sparkworks.llm import range_coder, textscan, token_files
 
 RNG = np.random.default_rng(3)
 CASES = {
@@ -66,3 +68,33 @@ def test_words_tokenized_together_equal_words_alone(odd):
     ids, sizes = words._tokenize(texts)
     alone = [words.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
     assert sizes.tolist() == [len(a) for a in alone] and ids.tolist() == sum(alone, [])
+
+
+def word_tokenizer(**changed) -> token_files.WordTokenizer:
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        return token_files.WordTokenizer(json.dumps(json.load(file) | changed), 2)
+
+
+def encoded(words: token_files.WordTokenizer, texts: list[str]) -> list[int]:
+    batch = pa.record_batch({"text": pa.array(texts)})
+    return np.concatenate([words.encode(part)[0] for part in textscan.text_slices([batch])]).tolist()
+
+
+@pytest.mark.parametrize("changed", [{}, {"normalizer": None}, {"pre_tokenizer": {"type": "WhitespaceSplit"}}])
+def test_words_of_shared_pieces_equal_whole_texts(changed):
+    # Made-up words: letters, signs, special tokens and characters that change when they are composed or lower-cased.
+    signs = [*"abestvmlrdBESTVMLRD''.,;-_|09 ", "é", "É", "ß", "Þ", "×", "÷", "ª", "µ", "İ", "中", "—", "H\u0331", "<|endoftext|>"]
+    texts = ["".join(RNG.choice(signs, 60)) for _ in range(300)] + ["x'SS don't DON'T ''s 're're <|ENDOFTEXT|>"]
+    words = word_tokenizer(**changed)
+    assert (words.pieces is None) == bool(changed)
+    for part in (texts[:150], texts[100:]):
+        assert encoded(words, part) == sum(([*words.tokenizer.encode(t, add_special_tokens=False).ids, 2] for t in part), [])
+
+
+def test_a_run_of_letters_is_tokenized_once():
+    words, seen = word_tokenizer(), []
+    tokenize = words.pieces._new_ids
+    words.pieces._new_ids = lambda pieces: seen.extend(pieces) or tokenize(pieces)
+    encoded(words, ["Bridge bridge, (bridge) BRIDGE's", "über Über. bridge!"])
+    encoded(words, ["bridge; über"])
+    assert sorted(seen) == sorted(set(seen)) and {"bridge", "über"} <= set(seen)
